@@ -22,22 +22,37 @@ StageHook = Callable[[str], None]
 
 
 class AuditLog:
-    """Appends audit rows to the Parquet table at ``path``."""
+    """Appends audit rows to the Parquet table at ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``buffered=True`` rows are collected and appended together by
+    :meth:`flush` (one small write per run instead of one per stage); callers
+    flush in a ``finally`` block so a failed stage's row is still written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buffered: bool = False):
         self.spark = spark
         self.path = path
+        self.buffered = buffered
+        self._pending: list[tuple] = []
 
     def record(self, process: str, status: str, rows_fetched: int = 0, rows_loaded: int = 0,
                error_message: str | None = None, duration_sec: float = 0.0,
                run_date: datetime | None = None) -> None:
         row = (run_date or datetime.now(), process, status, int(rows_fetched),
                int(rows_loaded), error_message, float(duration_sec))
+        self._pending.append(row)
+        if not self.buffered:
+            self.flush()
+
+    def flush(self) -> None:
+        rows, self._pending = self._pending, []
+        if not rows:
+            return
         try:
-            self.spark.createDataFrame([row], AUDIT_SCHEMA).coalesce(1).write.mode(
+            self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode(
                 "append").parquet(self.path)
         except Exception as err:  # the stage's outcome must not depend on the audit
-            log.error("could not write audit row for %s: %s", process, err)
+            log.error("could not write %d audit rows: %s", len(rows), err)
 
     def read(self) -> DataFrame:
         try:

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from areacast.operators.cleaning import clean_batch
@@ -30,7 +30,6 @@ from areacast.operators.extract import (
     incremental_window, run_time_of_batch)
 from areacast.operators.loading import (
     new_daily_rows, new_incidents, recount_days, touched_days)
-from areacast.operators.panel import daily_counts
 from areacast.plans.audit import AuditLog, StageHook, run_stage
 from areacast.plans.lake import Lake
 from areacast.schemas import BRONZE_SCHEMA, INCIDENT_SCHEMA
@@ -48,18 +47,25 @@ def _feed_batch(feed: DataFrame, batch: str) -> DataFrame:
     return feed.where(F.col("batch") == batch)
 
 
+def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` with a row counter that fills in when ``df`` is written."""
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
 def extract_stage(lake: Lake, window: DataFrame, batch: str) -> tuple[int, int, None]:
-    write_batch(window, lake.bronze, batch)
-    spark = window.sparkSession
-    return read_batch(spark, lake.bronze, batch, BRONZE_SCHEMA).count(), 0, None
+    counted, obs = _counted(window, "extract")
+    write_batch(counted, lake.bronze, batch)
+    return int(obs.get["rows"]), 0, None
 
 
 def transform_stage(spark: SparkSession, lake: Lake, batch: str) -> tuple[int, int, str | None]:
     bronze = read_batch(spark, lake.bronze, batch, BRONZE_SCHEMA)
     if bronze.isEmpty():
         return 0, 0, "empty batch, nothing to clean"
-    write_batch(clean_batch(bronze), lake.silver, batch)
-    n = read_batch(spark, lake.silver, batch, INCIDENT_SCHEMA).count()
+    counted, obs = _counted(clean_batch(bronze), "transform")
+    write_batch(counted, lake.silver, batch)
+    n = int(obs.get["rows"])
     return n, n, None
 
 
@@ -83,7 +89,9 @@ def load_daily_stage(spark: SparkSession, lake: Lake, batch: str,
         lake.append_daily(new_daily_rows(lake.read_daily(spark), silver))
     else:
         recompute_touched_days(spark, lake, silver)
-    return silver.count(), daily_counts(silver).count(), None
+    rows, keys = silver.agg(F.count(F.lit(1)), F.count_distinct(
+        F.col("date").cast("date"), F.col("community_area"))).first()
+    return rows, keys, None
 
 
 def recompute_touched_days(spark: SparkSession, lake: Lake, cleaned: DataFrame) -> None:
@@ -100,7 +108,7 @@ def recompute_touched_days(spark: SparkSession, lake: Lake, cleaned: DataFrame)
     months = sorted({d.strftime("%Y-%m") for d in days})
     store = lake.read_store_months(spark, months)
     day_frame = spark.createDataFrame([(d,) for d in days], "date date")
-    lake.replace_daily_days(recount_days(store, day_frame))
+    lake.replace_daily_days(spark, recount_days(store, day_frame), days)
 
 
 def process_batch(spark: SparkSession, lake: Lake, batch: str, audit: AuditLog,
@@ -123,12 +131,15 @@ def backfill_run(spark: SparkSession, lake: Lake, feed: DataFrame,
                  after_stage: StageHook | None = None) -> dict:
     """The backfill: extract ``[as_of - days, ...)`` of the ``initial`` landing,
     clean it and load it."""
-    audit = AuditLog(spark, lake.audit)
+    audit = AuditLog(spark, lake.audit, buffered=True)
     window = backfill_window(_feed_batch(feed, BACKFILL_BATCH), as_of, days, limit)
-    counts = {"extract_initial": run_stage(
-        audit, "extract_initial", lambda: extract_stage(lake, window, BACKFILL_BATCH),
-        after_stage)}
-    counts.update(process_batch(spark, lake, BACKFILL_BATCH, audit, daily_mode, after_stage))
+    try:
+        counts = {"extract_initial": run_stage(
+            audit, "extract_initial", lambda: extract_stage(lake, window, BACKFILL_BATCH),
+            after_stage)}
+        counts.update(process_batch(spark, lake, BACKFILL_BATCH, audit, daily_mode, after_stage))
+    finally:
+        audit.flush()
     return counts
 
 
@@ -137,11 +148,15 @@ def incremental_run(spark: SparkSession, lake: Lake, feed: DataFrame, batch: str
                     daily_mode: str = "insert", after_stage: StageHook | None = None) -> dict:
     """The daily run landed as ``batch`` (``yyyyMMdd``): its 24 hours before
     06:00 that day, cleaned and loaded."""
-    audit = AuditLog(spark, lake.audit)
+    audit = AuditLog(spark, lake.audit, buffered=True)
     window = incremental_window(_feed_batch(feed, batch), run_time_of_batch(batch), hours, limit)
-    counts = {"extract_incremental": run_stage(
-        audit, "extract_incremental", lambda: extract_stage(lake, window, batch), after_stage)}
-    counts.update(process_batch(spark, lake, batch, audit, daily_mode, after_stage))
+    try:
+        counts = {"extract_incremental": run_stage(
+            audit, "extract_incremental", lambda: extract_stage(lake, window, batch),
+            after_stage)}
+        counts.update(process_batch(spark, lake, batch, audit, daily_mode, after_stage))
+    finally:
+        audit.flush()
     return counts
 
 

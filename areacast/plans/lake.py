@@ -5,14 +5,16 @@
     <root>/bronze/batch=<name>/    landed feed rows, as delivered
     <root>/silver/batch=<name>/    cleaned rows of that batch
     <root>/store/year_month=<m>/   the incident store, one row per id
-    <root>/daily/date=<d>/         stored daily counts per area
+    <root>/daily/year_month=<m>/   stored daily counts per area
     <root>/audit/                  one row per stage attempt
     <root>/models/<name>/          saved models
     <root>/checkpoints/<name>/     streaming progress
 
-The store is partitioned by month of occurrence so that rebuilding a day's
-counts reads only that month; the daily table is partitioned by day so that a
-recompute replaces exactly the days it touches.
+Both tables are partitioned by month of occurrence: rebuilding a day's counts
+reads only that month of the store, and a recompute rewrites only the months
+holding the days it touches. (Day partitions would replace days directly, but
+a table of hundreds of tiny day folders costs a parallel listing job on every
+read.)
 """
 
 from __future__ import annotations
@@ -28,8 +30,7 @@ from areacast.schemas import DAILY_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from areacast.session import new_run_folder
 
 STORE_SCHEMA = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("year_month", T.StringType())])
-DAILY_FILE_SCHEMA = T.StructType([f for f in DAILY_SCHEMA.fields if f.name != "date"]
-                                 + [T.StructField("date", T.DateType())])
+DAILY_FILE_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [T.StructField("year_month", T.StringType())])
 
 
 def _missing(err: AnalysisException) -> bool:
@@ -118,10 +119,19 @@ class Lake:
         return df.select("date", "community_area", "crime_count")
 
     def append_daily(self, rows: DataFrame) -> None:
-        rows.select("date", "community_area", "crime_count").write.mode(
-            "append").partitionBy("date").parquet(self.daily)
-
-    def replace_daily_days(self, rows: DataFrame) -> None:
-        """Replace exactly the day partitions present in ``rows``."""
-        (rows.select("date", "community_area", "crime_count").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(self.daily))
+        (rows.select("date", "community_area", "crime_count")
+         .withColumn("year_month", F.date_format("date", "yyyy-MM"))
+         .write.mode("append").partitionBy("year_month").parquet(self.daily))
+
+    def replace_daily_days(self, spark: SparkSession, rows: DataFrame, days: list) -> None:
+        """Replace the stored rows of ``days`` with ``rows``; every other day
+        keeps its rows. Only the months holding ``days`` are rewritten: their
+        new content is checkpointed first, because a partition cannot be
+        overwritten while it is being read."""
+        months = sorted({d.strftime("%Y-%m") for d in days})
+        current = self.read_daily(spark).where(F.date_format("date", "yyyy-MM").isin(months))
+        kept = current.where(~F.col("date").isin(days))
+        content = kept.unionByName(rows.select("date", "community_area", "crime_count"))
+        content = content.withColumn("year_month", F.date_format("date", "yyyy-MM")).checkpoint()
+        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("year_month").parquet(self.daily))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,14 +35,19 @@ def shared_work_root(spark: SparkSession) -> str:
     ``SparkContext.setCheckpointDir``). Jobs write their bronze, silver, store
     and model folders below it, so that every executor sees them and a lost
     executor never takes written data with it.
+
+    In local mode (one machine, where every task sees the same disk) a
+    session without the setting gets a fresh folder from the system's
+    temporary area; a cluster session without it is an error.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None)
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "no shared work folder: set spark.checkpoint.dir for the cluster")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="areacast-"))
         root = sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared work folder: set spark.checkpoint.dir for the cluster")
     return root.rstrip("/")
 
 
