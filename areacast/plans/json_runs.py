@@ -10,7 +10,7 @@ from areacast.plans.audit import AuditLog
 from areacast.plans.jobs import incremental_run
 from areacast.plans.lake import Lake
 from areacast.plans.loads import new_lake
-from areacast.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from areacast.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FEED_COLUMNS, REQUIRED_COLUMNS
 from areacast.sources import json_feed
 from areacast.sources.batches import land_batches, read_layer
 from areacast.sources.tables import read_table
@@ -66,3 +66,51 @@ def run_json_batch(spark: SparkSession, lake: Lake, responses: DataFrame, batch:
             f"missing: {', '.join(missing) or 'no records'}")
         raise BatchValidationError(f"batch {batch} fails the column check")
     return incremental_run(spark, lake, bronze, batch)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+_RECORD_STRUCTURE = ('[{' + ", ".join(
+    f'"{c}": "BOOLEAN"' if c in ("arrest", "domestic") else
+    '"location": {"latitude": "VARCHAR", "longitude": "VARCHAR", "human_address": "VARCHAR"}'
+    if c == "location" else f'"{c}": "VARCHAR"'
+    for c in FEED_COLUMNS) + '}]')
+
+_FIELDS = ", ".join(f"r.{c} AS {c}" for c in FEED_COLUMNS)
+
+_PARSED = f"""SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+  THEN from_json(body, '{_RECORD_STRUCTURE}') END AS recs FROM feed_responses"""
+
+JSON_FEED_SCAN_SQL = f"""SELECT batch, response_id, CAST(position AS INTEGER) AS position, {_FIELDS}
+FROM (SELECT batch, response_id, unnest(range(len(recs))) AS position, unnest(recs) AS r
+      FROM ({_PARSED}) WHERE recs IS NOT NULL)
+WHERE r IS NOT NULL"""
+
+_FIRST_PAGES = f"""SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY batch, page ORDER BY fetched_at, response_id) AS k
+  FROM ({_PARSED})) WHERE k = 1"""
+
+JSON_BATCH_TO_BRONZE_SQL = f"""WITH p AS (
+  SELECT *, coalesce(sum(coalesce(len(recs), 0)) OVER (PARTITION BY batch ORDER BY page
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS page_offset
+  FROM ({_FIRST_PAGES}))
+SELECT {", ".join(f"r.{c} AS {c}" for c in FEED_COLUMNS)}, batch,
+  CAST(page_offset + position AS BIGINT) AS _seq
+FROM (SELECT batch, page_offset, unnest(range(len(recs))) AS position, unnest(recs) AS r
+      FROM p WHERE recs IS NOT NULL)
+WHERE r IS NOT NULL"""
+
+BATCH_SCHEMA_CHECK_SQL = f"""WITH p AS ({_FIRST_PAGES}),
+rec AS (SELECT batch, unnest(CASE WHEN json_valid(body) AND json_type(body) = 'ARRAY'
+          THEN CAST(json_extract(body, '$[*]') AS JSON[]) END) AS e FROM p),
+per AS (SELECT batch, COUNT(*) AS n_records,
+          list_sort(list_distinct(flatten(list(json_keys(e))))) AS present FROM rec GROUP BY batch),
+b AS (SELECT DISTINCT batch FROM p),
+r AS (SELECT b.batch, coalesce(per.n_records, 0) AS n_records,
+        coalesce(per.present, []::VARCHAR[]) AS present FROM b LEFT JOIN per USING (batch))
+SELECT batch, n_records, present,
+  list_sort(list_filter({sorted(REQUIRED_COLUMNS)}, lambda x: NOT list_contains(present, x)))
+    AS missing_required,
+  len(list_filter({sorted(REQUIRED_COLUMNS)}, lambda x: NOT list_contains(present, x))) = 0
+    AND n_records > 0 AS passes
+FROM r"""

@@ -21,6 +21,7 @@ from areacast.plans.audit import AuditLog, audit_summary, run_stage
 from areacast.plans.jobs import (
     BACKFILL_AS_OF, BACKFILL_BATCH, backfill_run, extract_stage, incremental_run,
     recompute_touched_days, replay_history)
+from areacast.plans import sql_parts as sql
 from areacast.plans.lake import Lake
 from areacast.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from areacast.sources.batches import read_batch, write_batch
@@ -200,3 +201,84 @@ def store_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = spark.read.parquet(lake.store)
     return written.groupBy("year_month").agg(F.count(F.lit(1)).alias("rows"),
                                              F.count_distinct("id").alias("ids"))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+_FEED_COLS = ("id, case_number, date, block, iucr, primary_type, description, "
+              "location_description, arrest, domestic, beat, district, ward, community_area, "
+              "fbi_code, x_coordinate, y_coordinate, year, updated_on, latitude, longitude, "
+              "location, batch, _seq")
+
+EXTRACT_BACKFILL_SQL = f"SELECT {_FEED_COLS} FROM ({sql.backfill_window()})"
+
+EXTRACT_INCREMENTAL_SQL = f"SELECT {_FEED_COLS} FROM ({sql.daily_window('20240628')})"
+
+BATCH_ROUNDTRIP_SQL = f"SELECT {_FEED_COLS} FROM crime_feed WHERE batch = 'initial'"
+
+
+def _store_after(cleaned_rows: str) -> str:
+    return f"""SELECT {sql.INCIDENT_COLS} FROM raw_crimes UNION ALL
+SELECT {sql.INCIDENT_COLS} FROM ({cleaned_rows}) WHERE id NOT IN (SELECT id FROM raw_crimes)"""
+
+
+_CLEAN_INITIAL = f"SELECT * FROM ({sql.cleaned()}) WHERE batch = 'initial'"
+
+LOAD_INCIDENTS_SQL = _store_after(_CLEAN_INITIAL)
+
+LOAD_DAILY_INSERT_SQL = f"""WITH target AS ({sql.daily_counts('raw_crimes')}),
+incoming AS ({sql.daily_counts('(' + _CLEAN_INITIAL + ')')})
+SELECT * FROM target UNION ALL
+SELECT * FROM incoming i WHERE NOT EXISTS (
+  SELECT 1 FROM target t WHERE t.date = i.date AND t.community_area = i.community_area)"""
+
+LOAD_DAILY_RECOMPUTE_SQL = sql.daily_counts(f"({LOAD_INCIDENTS_SQL})")
+
+BACKFILL_JOB_SQL = _store_after(sql.cleaned(f"({sql.backfill_window()})"))
+
+INCREMENTAL_JOB_SQL = _store_after(sql.cleaned(f"({sql.daily_window('20240628')})"))
+
+RESENT_RECORD_CHANGES_SQL = f"""SELECT s.id, s.updated_on AS stored_updated_on,
+  c.updated_on AS feed_updated_on, s.arrest AS stored_arrest, c.arrest AS feed_arrest
+FROM raw_crimes s JOIN ({_CLEAN_INITIAL}) c ON s.id = c.id
+WHERE s.updated_on IS DISTINCT FROM c.updated_on OR s.arrest IS DISTINCT FROM c.arrest"""
+
+MERGE_INCIDENTS_LATEST_SQL = f"""WITH c AS ({_CLEAN_INITIAL}),
+wins AS (SELECT c.* FROM c LEFT JOIN raw_crimes s ON s.id = c.id
+         WHERE s.id IS NULL OR (c.updated_on IS NOT NULL AND
+               (s.updated_on IS NULL OR c.updated_on > s.updated_on)))
+SELECT {sql.INCIDENT_COLS} FROM raw_crimes WHERE id NOT IN (SELECT id FROM wins)
+UNION ALL SELECT {sql.INCIDENT_COLS} FROM wins"""
+
+RUN_AUDIT_SQL = f"""WITH w AS ({sql.backfill_window()}),
+c AS ({sql.cleaned('(SELECT * FROM w)')})
+SELECT 'extract_initial' AS process, 'success' AS status, (SELECT COUNT(*) FROM w) AS rows_fetched,
+  0 AS rows_loaded, CAST(NULL AS VARCHAR) AS error_message
+UNION ALL SELECT 'transform', 'success', (SELECT COUNT(*) FROM c), (SELECT COUNT(*) FROM c), NULL
+UNION ALL SELECT 'load_raw_crimes', 'success', (SELECT COUNT(*) FROM c), (SELECT COUNT(*) FROM c), NULL
+UNION ALL SELECT 'load_daily_crimes', 'success', (SELECT COUNT(*) FROM c),
+  (SELECT COUNT(*) FROM ({sql.daily_counts('c')})), NULL"""
+
+FULL_HISTORY_REPLAY_SQL = sql.replay_daily_insert()
+
+REPLAY_STORE_SQL = sql.replay_store()
+
+FULL_HISTORY_REPLAY_RECOMPUTE_SQL = sql.daily_counts(f"({sql.replay_store()})")
+
+AREA_PANEL_FROM_LOADED_COUNTS_SQL = f"""SELECT d.date, d.community_area, d.crime_count,
+  coalesce(r.arrest_rate, 0.0) AS arrest_rate, coalesce(r.domestic_rate, 0.0) AS domestic_rate
+FROM ({sql.replay_daily_insert()}) d
+LEFT JOIN ({sql.panel('(' + sql.replay_store() + ')')}) r
+  ON d.date = r.date AND d.community_area = r.community_area"""
+
+DAILY_COUNT_RECONCILIATION_SQL = f"""SELECT coalesce(s.date, a.date) AS date,
+  coalesce(s.community_area, a.community_area) AS community_area,
+  s.crime_count AS stored_count, a.crime_count AS actual_count,
+  coalesce(a.crime_count, 0) - coalesce(s.crime_count, 0) AS difference
+FROM ({sql.replay_daily_insert()}) s
+FULL OUTER JOIN ({sql.daily_counts('(' + sql.replay_store() + ')')}) a
+  ON s.date = a.date AND s.community_area = a.community_area
+WHERE s.crime_count IS DISTINCT FROM a.crime_count"""
+
+STORE_MONTH_PARTITIONS_SQL = """SELECT strftime(date, '%Y-%m') AS year_month, COUNT(*) AS rows,
+  COUNT(DISTINCT id) AS ids FROM raw_crimes GROUP BY 1"""

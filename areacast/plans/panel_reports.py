@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from areacast.functions.rounding import clamp_forecast
 from areacast.operators import evaluation, features, history, monitoring, panel
+from areacast.plans import sql_parts as sql
 from areacast.schemas import (
     AREA, CALENDAR_FEATURES, LAG_FEATURES, ROLLING_FEATURES)
 from areacast.sources.tables import read_incidents
@@ -122,3 +123,94 @@ def forecast_clamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area: days, approximate median and 90th percentile of daily counts."""
     return monitoring.count_quantiles(daily_counts(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) ----
+
+DAILY_COUNTS_SQL = sql.daily_counts("raw_crimes")
+
+DAILY_RATES_SQL = f"SELECT date, community_area, arrest_rate, domestic_rate FROM ({sql.panel()})"
+
+AREA_PANEL_SQL = sql.panel()
+
+CALENDAR_FEATURES_SQL = f"""SELECT date, community_area,
+  CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, CAST(month(date) AS INTEGER) AS month,
+  CAST(day(date) AS INTEGER) AS day, CAST(quarter(date) AS INTEGER) AS quarter,
+  CAST(weekofyear(date) AS INTEGER) AS week_of_year,
+  CAST(isodow(date) >= 6 AS INTEGER) AS is_weekend,
+  CAST((month(date) % 12) // 3 + 1 AS INTEGER) AS season
+FROM ({sql.panel()})"""
+
+LAG_FEATURES_SQL = f"""SELECT date, community_area,
+  lag(crime_count, 1) OVER w AS lag_1, lag(crime_count, 7) OVER w AS lag_7,
+  lag(crime_count, 30) OVER w AS lag_30
+FROM ({sql.panel()}) WINDOW w AS (PARTITION BY community_area ORDER BY date)"""
+
+ROLLING_FEATURES_SQL = f"""SELECT date, community_area,
+  CASE WHEN count(crime_count) OVER w7 = 7 THEN avg(crime_count) OVER w7 END AS rolling_avg_7,
+  CASE WHEN count(crime_count) OVER w30 = 30 THEN avg(crime_count) OVER w30 END AS rolling_avg_30
+FROM ({sql.panel()})
+WINDOW w7 AS (PARTITION BY community_area ORDER BY date ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING),
+  w30 AS (PARTITION BY community_area ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING)"""
+
+TRAINING_FEATURES_SQL = sql.features()
+
+LAGGED_RATE_FEATURES_SQL = sql.features(rate_lag=True)
+
+HOLDOUT_SPLIT_SQL = (f"SELECT date, community_area, is_test FROM "
+                     f"({sql.holdout('community_area, date')})")
+
+CHRONOLOGICAL_HOLDOUT_SQL = (f"SELECT date, community_area, is_test FROM "
+                             f"({sql.holdout('date, community_area')})")
+
+CV_FOLDS_SQL = f"""WITH train AS (
+  SELECT date, community_area, row_number() OVER (ORDER BY community_area, date) - 1 AS i,
+         COUNT(*) OVER () AS m
+  FROM ({sql.holdout('community_area, date')}) WHERE NOT is_test)
+SELECT date, community_area, CAST(CASE
+  WHEN i < (m % 3) * (m // 3 + 1) THEN i // (m // 3 + 1)
+  ELSE (m % 3) + (i - (m % 3) * (m // 3 + 1)) // (m // 3) END AS INTEGER) AS fold
+FROM train"""
+
+BASELINE_METRICS_SQL = f"""WITH t AS (
+  SELECT CAST(crime_count AS DOUBLE) AS y, rolling_avg_7 AS p
+  FROM ({sql.holdout('community_area, date')}) WHERE is_test),
+s AS (SELECT avg(abs(p - y)) AS mae, sqrt(avg((p - y) * (p - y))) AS rmse,
+             sum((p - y) * (p - y)) AS sse, sum((y - (SELECT avg(y) FROM t)) ^ 2) AS sst FROM t)
+SELECT round(mae, 4) AS mae, round(rmse, 4) AS rmse,
+  round(CASE WHEN sst > 0 THEN 1 - sse / sst WHEN sse = 0 THEN 1.0 ELSE 0.0 END, 4) AS r2 FROM s"""
+
+RECENT_HISTORY_SQL = sql.history()
+
+HISTORY_SUMMARY_SQL = f"""SELECT community_area, COUNT(*) AS n_rows,
+  avg(crime_count) AS mean_count, max(date) AS last_date
+FROM ({sql.history()}) GROUP BY community_area"""
+
+FORECAST_FEATURES_SQL = f"""WITH h AS (
+  SELECT *, row_number() OVER (PARTITION BY community_area ORDER BY date DESC) AS rn
+  FROM ({sql.history()})),
+s AS (
+  SELECT community_area, max(date) AS last_date,
+    CAST(max(CASE WHEN rn = 1 THEN crime_count END) AS DOUBLE) AS lag_1,
+    coalesce(max(CASE WHEN rn = 7 THEN crime_count END), avg(crime_count)) AS lag_7,
+    coalesce(max(CASE WHEN rn = 30 THEN crime_count END), avg(crime_count)) AS lag_30,
+    avg(CASE WHEN rn <= 7 THEN crime_count END) AS rolling_avg_7,
+    avg(CASE WHEN rn <= 30 THEN crime_count END) AS rolling_avg_30,
+    max(CASE WHEN rn = 1 THEN arrest_rate END) AS arrest_rate,
+    max(CASE WHEN rn = 1 THEN domestic_rate END) AS domestic_rate
+  FROM h GROUP BY community_area),
+d AS (SELECT s.*, CAST(step AS INTEGER) AS step, CAST(last_date + step * INTERVAL 1 DAY AS DATE) AS date
+      FROM s, range(1, 8) r(step))
+SELECT date, step, community_area,
+  CAST(isodow(date) - 1 AS INTEGER) AS day_of_week, CAST(month(date) AS INTEGER) AS month,
+  CAST(day(date) AS INTEGER) AS day, CAST(quarter(date) AS INTEGER) AS quarter,
+  CAST(weekofyear(date) AS INTEGER) AS week_of_year,
+  CAST(isodow(date) >= 6 AS INTEGER) AS is_weekend,
+  CAST((month(date) % 12) // 3 + 1 AS INTEGER) AS season,
+  lag_1, CAST(lag_7 AS DOUBLE) AS lag_7, CAST(lag_30 AS DOUBLE) AS lag_30,
+  rolling_avg_7, rolling_avg_30, arrest_rate, domestic_rate
+FROM d"""
+
+FORECAST_CLAMP_SQL = f"""SELECT date, community_area, (lag_1 - lag_7) / 8 AS raw,
+  greatest(round_even((lag_1 - lag_7) / 8, 2), 0.0) AS predicted_crimes
+FROM ({FORECAST_FEATURES_SQL})"""
