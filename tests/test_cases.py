@@ -54,7 +54,8 @@ def test_cleaning_keeps_first_delivery_then_drops_incomplete(spark):
 def test_rejection_reasons(spark):
     reasons = {r["_seq"]: r["reason"] for r in
                cleaning.rejection_reasons(feed(spark, CLEANING_ROWS)).collect()}
-    assert reasons == {0: None, 1: None, 2: "duplicate", 3: None, 4: "missing_primary_type",
+    assert reasons == {0: None, 1: "missing_community_area", 2: "duplicate", 3: None,
+                       4: "missing_primary_type",
                        5: None, 6: "missing_date"}
 
 
