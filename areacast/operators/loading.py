@@ -81,6 +81,23 @@ def recompute_daily(daily: DataFrame, store: DataFrame, cleaned: DataFrame) -> D
     return kept.unionByName(recount_days(store, days).select(*DAILY_COLUMNS))
 
 
+def latest_winners(store: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """Incoming rows that win against the store: new ids, and ids whose
+    incoming ``updated_on`` is later than the stored one (a NULL
+    ``updated_on`` is older than any value; a tie keeps the stored row).
+    ``_stored`` tells whether the id was stored before."""
+    s = store.select(*INCIDENT_COLUMNS)
+    c = cleaned.select(*INCIDENT_COLUMNS)
+    stored = s.select("id", F.col("updated_on").alias("_stored_updated_on")).join(
+        c.select("id"), _null_safe(s, c, ["id"]), "left_semi").withColumn("_stored", F.lit(True))
+    pair = c.join(stored, _null_safe(c, stored, ["id"]), "left").select(
+        *[c[x] for x in INCIDENT_COLUMNS], "_stored_updated_on",
+        F.coalesce(stored["_stored"], F.lit(False)).alias("_stored"))
+    newer = F.col("updated_on").isNotNull() & (
+        F.col("_stored_updated_on").isNull() | (F.col("updated_on") > F.col("_stored_updated_on")))
+    return pair.where(~F.col("_stored") | newer).select(*INCIDENT_COLUMNS, "_stored")
+
+
 def merge_latest(store: DataFrame, cleaned: DataFrame) -> DataFrame:
     """Upsert where the most recently updated version of a record wins.
 
@@ -92,15 +109,7 @@ def merge_latest(store: DataFrame, cleaned: DataFrame) -> DataFrame:
     the store passes through an anti-join against the replaced ids.
     """
     s = store.select(*INCIDENT_COLUMNS)
-    c = cleaned.select(*INCIDENT_COLUMNS)
-    stored = s.select("id", F.col("updated_on").alias("_stored_updated_on")).join(
-        c.select("id"), _null_safe(s, c, ["id"]), "left_semi").withColumn("_stored", F.lit(True))
-    pair = c.join(stored, _null_safe(c, stored, ["id"]), "left").select(
-        *[c[x] for x in INCIDENT_COLUMNS], "_stored_updated_on",
-        F.coalesce(stored["_stored"], F.lit(False)).alias("_stored"))
-    newer = F.col("updated_on").isNotNull() & (
-        F.col("_stored_updated_on").isNull() | (F.col("updated_on") > F.col("_stored_updated_on")))
-    winners = pair.where(~F.col("_stored") | newer)
+    winners = latest_winners(s, cleaned)
     replaced = winners.where(F.col("_stored")).select("id")
     kept = s.join(replaced, _null_safe(s, replaced, ["id"]), "left_anti")
     return kept.unionByName(winners.select(*INCIDENT_COLUMNS))

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from areacast.operators.loading import latest_winners
 from areacast.schemas import DAILY_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from areacast.session import new_run_folder
 
@@ -108,6 +109,29 @@ class Lake:
          .withColumn("year_month", F.date_format("date", "yyyy-MM"))
          .write.mode("overwrite").partitionBy("year_month").parquet(self.store))
 
+    def upsert_latest(self, spark: SparkSession, cleaned: DataFrame) -> None:
+        """Merge ``cleaned`` into the store, the latest ``updated_on`` winning.
+
+        Only the months holding a replaced row are rewritten (their new
+        content is checkpointed first, since a partition cannot be overwritten
+        while it is read); winners for other months are appended.
+        """
+        store = spark.read.schema(STORE_SCHEMA).parquet(self.store)
+        winners = latest_winners(store.select(*INCIDENT_COLUMNS), cleaned).withColumn(
+            "year_month", F.date_format("date", "yyyy-MM")).checkpoint()
+        replaced = winners.where(F.col("_stored")).select("id")
+        months = store.join(replaced, "id", "left_semi").select("year_month").distinct()
+        months = [r[0] for r in months.collect()]  # bounded by the calendar
+        fresh = winners.drop("_stored")
+        if months:
+            kept = (store.where(F.col("year_month").isin(months))
+                    .join(replaced, "id", "left_anti"))
+            content = kept.unionByName(fresh.where(F.col("year_month").isin(months))).checkpoint()
+            (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("year_month").parquet(self.store))
+        fresh.where(~F.col("year_month").isin(months) if months else F.lit(True)).write.mode(
+            "append").partitionBy("year_month").parquet(self.store)
+
     # -- daily table ----------------------------------------------------
     def read_daily(self, spark: SparkSession) -> DataFrame:
         try:

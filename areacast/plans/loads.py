@@ -116,8 +116,11 @@ def load_daily_recompute(spark: SparkSession, tables_dir: str, batch: str = "ini
 
 
 def merge_incidents_latest(spark: SparkSession, tables_dir: str, batch: str = "initial") -> DataFrame:
-    """Opt-in upsert: the most recently updated version of each record wins."""
-    return loading.merge_latest(_store(spark, tables_dir), _cleaned(spark, tables_dir, batch))
+    """Opt-in upsert into a store copy: the most recently updated version of
+    each record wins; only months with replaced rows are rewritten."""
+    lake = new_lake(spark, tables_dir, "merge-latest")
+    lake.upsert_latest(spark, _cleaned(spark, tables_dir, batch))
+    return lake.read_store(spark)
 
 
 def resent_record_changes(spark: SparkSession, tables_dir: str, batch: str = "initial") -> DataFrame:
