@@ -22,6 +22,7 @@ from areacast.plans.jobs import (
     BACKFILL_AS_OF, BACKFILL_BATCH, backfill_run, extract_stage, incremental_run,
     recompute_touched_days, replay_history)
 from areacast.plans import sql_parts as sql
+from areacast.plans.history_rebuild import rebuild_history
 from areacast.plans.lake import Lake
 from areacast.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
 from areacast.sources.batches import read_batch, write_batch
@@ -166,6 +167,16 @@ def replayed_lake(spark: SparkSession, tables_dir: str, daily_mode: str = "inser
     return lake
 
 
+def rebuilt_lake(spark: SparkSession, tables_dir: str, daily_mode: str = "insert") -> Lake:
+    """A lake holding the outcome of the backfill and every daily run,
+    computed in one pass instead of run by run (same tables)."""
+    lake = new_lake(spark, tables_dir, f"rebuild-{daily_mode}")
+    if daily_mode == "recompute":
+        lake.append_daily(panel.daily_counts(lake.read_store(spark)))
+    rebuild_history(spark, lake, _feed(spark, tables_dir), daily_mode=daily_mode)
+    return lake
+
+
 def full_history_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored daily table after replaying every run (first write wins)."""
     lake = replayed_lake(spark, tables_dir)
@@ -179,21 +190,21 @@ def full_history_replay_recompute(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def replay_store(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The incident store after replaying every run."""
-    lake = replayed_lake(spark, tables_dir)
+    """The incident store after every run (rebuilt in one pass)."""
+    lake = rebuilt_lake(spark, tables_dir)
     return lake.read_store(spark)
 
 
 def area_panel_from_loaded_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The panel the historical training read: replayed stored counts joined
-    with rates from the replayed store."""
-    lake = replayed_lake(spark, tables_dir)
+    """The panel the historical training read: the stored counts after every
+    run joined with rates from the store after every run."""
+    lake = rebuilt_lake(spark, tables_dir)
     return panel.panel_from_daily(lake.read_daily(spark), lake.read_store(spark))
 
 
 def daily_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily counts that disagree with the incidents actually loaded."""
-    lake = replayed_lake(spark, tables_dir)
+    lake = rebuilt_lake(spark, tables_dir)
     actual = panel.daily_counts(lake.read_store(spark))
     return monitoring.count_reconciliation(lake.read_daily(spark), actual)
 
