@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areacast.functions.parsing import parse_timestamp
@@ -66,3 +66,29 @@ def month_partition_counts(store: DataFrame) -> DataFrame:
     """Per ``yyyy-MM`` month of occurrence: rows and distinct ids."""
     return store.groupBy(F.date_format("date", "yyyy-MM").alias("year_month")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids"))
+
+
+def area_trend(daily: DataFrame, reference_day, days: int = 28) -> DataFrame:
+    """Per area: incidents in the ``days`` days ending on ``reference_day``
+    against the ``days`` days before them, with the change and the ratio
+    (NULL when the earlier period had none)."""
+    ref = F.lit(reference_day).cast("date")
+    age = F.datediff(ref, F.col("date"))
+    recent = F.sum(F.when((age >= 0) & (age < days), F.col("crime_count")).otherwise(0))
+    prior = F.sum(F.when((age >= days) & (age < 2 * days), F.col("crime_count")).otherwise(0))
+    window = daily.where((age >= 0) & (age < 2 * days))
+    out = window.groupBy(AREA).agg(recent.alias("recent_count"), prior.alias("prior_count"))
+    return out.select(AREA, "recent_count", "prior_count",
+                      (F.col("recent_count") - F.col("prior_count")).alias("change"),
+                      F.when(F.col("prior_count") > 0,
+                             F.col("recent_count") / F.col("prior_count")).alias("ratio"))
+
+
+def offence_mix(store: DataFrame) -> DataFrame:
+    """Per month, area and offence type: incidents and their share of the
+    area's incidents that month. Offence text is taken as stored."""
+    counted = (store.where(F.col("date").isNotNull() & F.col(AREA).isNotNull())
+               .groupBy(F.date_format("date", "yyyy-MM").alias("year_month"), AREA,
+                        "primary_type").agg(F.count(F.lit(1)).alias("incidents")))
+    total = F.sum("incidents").over(Window.partitionBy("year_month", AREA))
+    return counted.withColumn("share", F.col("incidents") / total)

@@ -125,6 +125,19 @@ def daily_count_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.count_quantiles(daily_counts(spark, tables_dir))
 
 
+def area_trend_report(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """Per area: the last ``days`` days' incidents against the ``days``
+    before, ending on the store's latest day, to flag rising areas."""
+    daily = daily_counts(spark, tables_dir)
+    last = daily.agg(F.max("date")).first()[0]
+    return monitoring.area_trend(daily, last, days)
+
+
+def primary_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and area, each offence type's incidents and share."""
+    return monitoring.offence_mix(store(spark, tables_dir))
+
+
 # -- reference SQL (DuckDB, tables registered as views under their names) ----
 
 DAILY_COUNTS_SQL = sql.daily_counts("raw_crimes")
@@ -214,3 +227,22 @@ FROM d"""
 FORECAST_CLAMP_SQL = f"""SELECT date, community_area, (lag_1 - lag_7) / 8 AS raw,
   greatest(round_even((lag_1 - lag_7) / 8, 2), 0.0) AS predicted_crimes
 FROM ({FORECAST_FEATURES_SQL})"""
+
+AREA_TREND_REPORT_SQL = f"""WITH d AS ({sql.daily_counts('raw_crimes')}),
+r AS (SELECT max(date) AS ref FROM d),
+a AS (SELECT d.*, date_diff('day', d.date, r.ref) AS age FROM d, r)
+SELECT community_area,
+  sum(CASE WHEN age < 28 THEN crime_count ELSE 0 END) AS recent_count,
+  sum(CASE WHEN age >= 28 THEN crime_count ELSE 0 END) AS prior_count,
+  sum(CASE WHEN age < 28 THEN crime_count ELSE 0 END)
+    - sum(CASE WHEN age >= 28 THEN crime_count ELSE 0 END) AS change,
+  CASE WHEN sum(CASE WHEN age >= 28 THEN crime_count ELSE 0 END) > 0 THEN
+    sum(CASE WHEN age < 28 THEN crime_count ELSE 0 END)
+    / sum(CASE WHEN age >= 28 THEN crime_count ELSE 0 END) END AS ratio
+FROM a WHERE age >= 0 AND age < 56 GROUP BY community_area"""
+
+PRIMARY_TYPE_MIX_SQL = """SELECT year_month, community_area, primary_type, incidents,
+  incidents / sum(incidents) OVER (PARTITION BY year_month, community_area) AS share
+FROM (SELECT strftime(date, '%Y-%m') AS year_month, community_area, primary_type,
+             COUNT(*) AS incidents
+      FROM raw_crimes WHERE date IS NOT NULL AND community_area IS NOT NULL GROUP BY ALL)"""
