@@ -82,3 +82,21 @@ def test_importances_are_normalised(spark, run):
     assert len(rows) == 15
     assert abs(sum(r["importance"] for r in rows) - 1) < 1e-3
     assert [r["rank"] for r in rows] == list(range(1, 16))
+
+
+def test_queries_load_the_saved_model(spark, tables):
+    features = modelling._features(spark, tables)
+    modelling._train(spark, features, modelling.HOLDOUT_ORDER, modelling.TRAINED,
+                     candidates=SMALL)
+    panel_rows = panel.panel_from_incidents(modelling._incidents(spark, tables))
+    n_areas = panel_rows.select(AREA).distinct().count()
+    assert modelling.forecast_job(spark, tables).count() == 7 * n_areas
+    area = modelling.forecast_area(spark, tables, community_area=43, days=3).collect()
+    assert len(area) == 3 and all(r[AREA] == 43 and r["predicted_crimes"] >= 0 for r in area)
+    assert modelling.forecast_area(spark, tables, community_area=999).count() == 0
+    assert modelling.feature_importance(spark, tables).count() == 15
+    assert modelling.score_features(spark, tables).count() == features.count()
+    rt = modelling.model_roundtrip(spark, tables)
+    assert rt.where(F.col("prediction_before") != F.col("prediction_after")).count() == 0
+    metrics = modelling.model_metrics_report(spark, tables).first()
+    assert metrics["mae"] >= 0 and metrics["rmse"] >= metrics["mae"]
