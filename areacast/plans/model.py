@@ -21,8 +21,8 @@ scores raw feature columns. Grid parameters map onto it as:
 ``maxBins`` is 256 to match the histogram resolution of common boosted-tree
 libraries (Spark's default is 32).
 
-The search submits the candidates' fits concurrently from driver threads
-(``CrossValidator(parallelism=...)``); each fit itself is a distributed job.
+The search submits all (candidate, fold) fits concurrently from a pool of
+driver threads; each fit itself is a distributed job.
 """
 
 from __future__ import annotations
@@ -30,13 +30,13 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,30 +141,50 @@ class SearchResult:
 
 
 
+def fit_cost(params: dict) -> int:
+    """A rough relative cost of one fit: trees times levels."""
+    return int(params["n_estimators"]) * (int(params["max_depth"]) + 2)
+
+
 def search(train_with_folds: DataFrame, candidates: list[dict], seed: int = SEED,
            parallelism: int = SEARCH_PARALLELISM) -> SearchResult:
-    """Mean validation MAE of each candidate over the ``fold`` column's folds
-    (fit on the other folds, scored on this one)."""
-    base = pipeline(candidates[0], seed)
-    gbt = base.getStages()[1]
-    maps = []
-    for c in candidates:
-        r = regressor(c, seed)
-        maps.append({gbt.getParam(p.name): r.getOrDefault(p.name) for p in r.params
-                     if r.isDefined(p.name) and p.name in {
-                         "maxIter", "stepSize", "maxDepth", "subsamplingRate",
-                         "featureSubsetStrategy", "minInstancesPerNode"}})
-    n_folds = train_with_folds.select(F.max("fold")).first()[0] + 1
-    cv = CrossValidator(estimator=base, estimatorParamMaps=maps,
-                        evaluator=RegressionEvaluator(labelCol=LABEL, metricName="mae"),
-                        numFolds=max(2, int(n_folds)), foldCol="fold", parallelism=parallelism,
-                        seed=seed)
-    data = _as_training(train_with_folds).withColumn("fold", F.col("fold").cast("int")).cache()
+    """Mean validation MAE of each candidate over the ``fold`` column's folds:
+    each (candidate, fold) pair is fitted on the other folds and scored on its
+    own, exactly as k-fold cross-validation with fixed folds.
+
+    All pairs go to one pool of driver threads, costliest first, so that the
+    long fits start early and no fold waits for the previous one; every fit
+    is itself a distributed MLlib job. The training rows are assembled into
+    feature vectors once and cached per fold.
+    """
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
+    data = assembler.transform(_as_training(train_with_folds)).select(
+        "features", LABEL, F.col("fold").cast("int").alias("fold")).cache()
+    folds = sorted(r[0] for r in data.select("fold").distinct().collect())
+    splits = {k: (data.where(F.col("fold") != k).cache(), data.where(F.col("fold") == k).cache())
+              for k in folds}
+    evaluator = RegressionEvaluator(labelCol=LABEL, metricName="mae")
+    pairs = sorted(((i, k) for i in range(len(candidates)) for k in folds),
+                   key=lambda p: -fit_cost(candidates[p[0]]))
+
+    def run(pair: tuple[int, int]) -> tuple[int, float]:
+        i, k = pair
+        train, valid = splits[k]
+        model = regressor(candidates[i], seed).fit(train)
+        return i, evaluator.evaluate(model.transform(valid))
+
     try:
-        model = cv.fit(data)
-        return SearchResult(candidates, [float(m) for m in model.avgMetrics])
+        with ThreadPoolExecutor(max(1, parallelism)) as pool:
+            scores = list(pool.map(run, pairs))
     finally:
+        for train, valid in splits.values():
+            train.unpersist()
+            valid.unpersist()
         data.unpersist()
+    per_candidate: dict[int, list[float]] = {}
+    for i, mae in scores:
+        per_candidate.setdefault(i, []).append(mae)
+    return SearchResult(candidates, [sum(v) / len(v) for _, v in sorted(per_candidate.items())])
 
 
 def fingerprint(df: DataFrame) -> str:
