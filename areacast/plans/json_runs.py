@@ -29,14 +29,16 @@ def json_batch_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's pages landed as a bronze batch with delivery positions."""
     lake = Lake.fresh(spark, "json-bronze")
     responses = _responses(spark, tables_dir)
-    land_json_runs(lake, responses)
+    land_json_runs(lake, responses, lake.bronze)
     return read_layer(spark, lake.bronze, BRONZE_SCHEMA).select(*BRONZE_COLUMNS)
 
 
-def land_json_runs(lake: Lake, responses: DataFrame) -> DataFrame:
-    """Write every run's bronze batch and return the unparsed-page report."""
-    land_batches(json_feed.land_responses(responses), lake.bronze)
-    return json_feed.unparsed_pages(responses)
+def land_json_runs(lake: Lake, responses: DataFrame, layer_root: str) -> None:
+    """Write every run's pages as a batch of ``layer_root`` and write the
+    per-run count of unparseable pages to the lake's reports."""
+    land_batches(json_feed.land_responses(responses), layer_root)
+    json_feed.unparsed_pages(responses).coalesce(1).write.mode("append").parquet(
+        lake.path("reports/unparsed_pages"))
 
 
 def batch_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,11 +55,13 @@ def json_run_job(spark: SparkSession, tables_dir: str, batch: str = "20240630")
 
 
 def run_json_batch(spark: SparkSession, lake: Lake, responses: DataFrame, batch: str) -> dict:
-    """Land one run's responses, check its columns, then run it as a daily run.
+    """Land one run's responses, check its columns, then run it as a daily run
+    (window, clean, load) from the landed pages.
 
     A run that fails the check loads nothing and records a failed transform.
     """
-    bronze = json_feed.land_responses(responses)
+    landing = lake.path("landing")
+    land_json_runs(lake, responses, landing)
     check = json_feed.schema_check(responses).where(F.col("batch") == batch).first()
     if check is None or not check["passes"]:
         missing = [] if check is None else list(check["missing_required"])
@@ -65,7 +69,7 @@ def run_json_batch(spark: SparkSession, lake: Lake, responses: DataFrame, batch:
             "transform", "failed", error_message=f"batch {batch} fails the column check; "
             f"missing: {', '.join(missing) or 'no records'}")
         raise BatchValidationError(f"batch {batch} fails the column check")
-    return incremental_run(spark, lake, bronze, batch)
+    return incremental_run(spark, lake, read_layer(spark, landing, BRONZE_SCHEMA), batch)
 
 
 # -- reference SQL (DuckDB, tables registered as views under their names) ----

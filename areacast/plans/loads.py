@@ -20,11 +20,11 @@ from areacast.operators.extract import (
 from areacast.plans.audit import AuditLog, audit_summary, run_stage
 from areacast.plans.jobs import (
     BACKFILL_AS_OF, BACKFILL_BATCH, backfill_run, extract_stage, incremental_run,
-    recompute_touched_days, replay_history)
+    load_daily_stage, load_incidents_stage, replay_history, transform_stage)
 from areacast.plans import sql_parts as sql
 from areacast.plans.history_rebuild import rebuild_history
 from areacast.plans.lake import Lake
-from areacast.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA
+from areacast.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA
 from areacast.sources.batches import read_batch, write_batch
 from areacast.sources.tables import read_incidents, read_table
 
@@ -88,11 +88,29 @@ def batch_roundtrip(spark: SparkSession, tables_dir: str, batch: str = "initial"
 
 # -- single loads -----------------------------------------------------------
 
+def _land_whole_batch(spark: SparkSession, tables_dir: str, lake: Lake, batch: str) -> AuditLog:
+    """Land batch ``batch`` of the feed, unwindowed, as its bronze batch and
+    clean it into its silver batch (an audited transform stage)."""
+    write_batch(_feed(spark, tables_dir).where(F.col("batch") == batch), lake.bronze, batch)
+    audit = AuditLog(spark, lake.audit)
+    run_stage(audit, "transform", lambda: transform_stage(spark, lake, batch))
+    return audit
+
+
+def clean_batch(spark: SparkSession, tables_dir: str, batch: str = "initial") -> DataFrame:
+    """One landed batch cleaned into its silver batch (with a transform audit
+    row) and read back; an empty batch writes no silver and reads empty."""
+    lake = Lake.fresh(spark, "clean-batch")
+    _land_whole_batch(spark, tables_dir, lake, batch)
+    return read_batch(spark, lake.silver, batch, INCIDENT_SCHEMA).select(*INCIDENT_COLUMNS)
+
+
 def load_incidents(spark: SparkSession, tables_dir: str, batch: str = "initial") -> DataFrame:
-    """The store after inserting batch ``batch``'s new ids (first write wins)."""
+    """The store after inserting batch ``batch``'s new ids (first write wins),
+    with a load_raw_crimes audit row counting the rows offered."""
     lake = new_lake(spark, tables_dir, "load-incidents")
-    cleaned = _cleaned(spark, tables_dir, batch)
-    lake.append_store(loading.new_incidents(lake.read_store(spark), cleaned))
+    audit = _land_whole_batch(spark, tables_dir, lake, batch)
+    run_stage(audit, "load_raw_crimes", lambda: load_incidents_stage(spark, lake, batch))
     return lake.read_store(spark)
 
 
@@ -100,8 +118,8 @@ def load_daily_insert(spark: SparkSession, tables_dir: str, batch: str = "initia
     """The daily table (the store's counts) after inserting the batch's new keys."""
     lake = Lake.fresh(spark, "load-daily-insert")
     lake.append_daily(panel.daily_counts(_store(spark, tables_dir)))
-    cleaned = _cleaned(spark, tables_dir, batch)
-    lake.append_daily(loading.new_daily_rows(lake.read_daily(spark), cleaned))
+    audit = _land_whole_batch(spark, tables_dir, lake, batch)
+    run_stage(audit, "load_daily_crimes", lambda: load_daily_stage(spark, lake, batch, "insert"))
     return lake.read_daily(spark)
 
 
@@ -110,9 +128,10 @@ def load_daily_recompute(spark: SparkSession, tables_dir: str, batch: str = "ini
     every day it touches from the store."""
     lake = new_lake(spark, tables_dir, "load-daily-recompute")
     lake.append_daily(panel.daily_counts(lake.read_store(spark)))
-    cleaned = _cleaned(spark, tables_dir, batch)
-    lake.append_store(loading.new_incidents(lake.read_store(spark), cleaned))
-    recompute_touched_days(spark, lake, cleaned)
+    audit = _land_whole_batch(spark, tables_dir, lake, batch)
+    run_stage(audit, "load_raw_crimes", lambda: load_incidents_stage(spark, lake, batch))
+    run_stage(audit, "load_daily_crimes",
+              lambda: load_daily_stage(spark, lake, batch, "recompute"))
     return lake.read_daily(spark)
 
 
@@ -238,6 +257,8 @@ SELECT {sql.INCIDENT_COLS} FROM ({cleaned_rows}) WHERE id NOT IN (SELECT id FROM
 
 _CLEAN_INITIAL = f"SELECT * FROM ({sql.cleaned()}) WHERE batch = 'initial'"
 
+CLEAN_BATCH_SQL = f"SELECT {sql.INCIDENT_COLS} FROM ({_CLEAN_INITIAL})"
+
 LOAD_INCIDENTS_SQL = _store_after(_CLEAN_INITIAL)
 
 LOAD_DAILY_INSERT_SQL = f"""WITH target AS ({sql.daily_counts('raw_crimes')}),

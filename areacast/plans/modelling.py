@@ -104,6 +104,7 @@ def _train(spark: SparkSession, features: DataFrame, order_cols: list[str],
     reports = f"{path}-report"
     run.metrics.coalesce(1).write.mode("overwrite").parquet(f"{reports}/metrics")
     run.importances.coalesce(1).write.mode("overwrite").parquet(f"{reports}/importances")
+    result.table(spark).coalesce(1).write.mode("overwrite").parquet(f"{reports}/search")
     return run
 
 

@@ -29,7 +29,7 @@ QUERIES = [
     (panel_reports, "daily_counts"), (panel_reports, "area_panel"),
     (panel_reports, "training_features"), (panel_reports, "forecast_features"),
     (panel_reports, "recent_history"), (panel_reports, "daily_count_quantiles"),
-    (cleaning_reports, "clean_batch"), (cleaning_reports, "clean_report"),
+    (cleaning_reports, "clean_batch_rows"), (cleaning_reports, "clean_report"),
     (cleaning_reports, "rejected_rows"), (cleaning_reports, "dedup_first"),
     (cleaning_reports, "late_records_report"),
 ]
@@ -43,7 +43,7 @@ def test_no_python_and_no_single_partition(spark, tables, mod, name):
 
 
 def test_batch_filter_reaches_the_scan(spark, tables):
-    text = plan(cleaning_reports.clean_batch(spark, tables))
+    text = plan(cleaning_reports.clean_batch_rows(spark, tables))
     assert "PushedFilters: [IsNotNull(batch), EqualTo(batch,initial)]" in text
 
 
