@@ -6,7 +6,7 @@ time, an offence type or an area, and project onto the store's columns.
 
 Deduplication runs before the completeness filter on purpose: if the first
 delivered copy of an id is incomplete, the id is lost even when a later copy
-is complete, exactly as the historical pipeline behaves.
+is complete: the first delivery decides, whatever arrives after it.
 
 "First delivered" is the smallest ``_seq`` (delivery position) within a batch.
 It is computed with a grouped ``min`` over a struct that leads with ``_seq``,

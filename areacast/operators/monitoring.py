@@ -68,11 +68,11 @@ def month_partition_counts(store: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids"))
 
 
-def area_trend(daily: DataFrame, reference_day, days: int = 28) -> DataFrame:
-    """Per area: incidents in the ``days`` days ending on ``reference_day``
+def area_trend(daily: DataFrame, end_day, days: int = 28) -> DataFrame:
+    """Per area: incidents in the ``days`` days ending on ``end_day``
     against the ``days`` days before them, with the change and the ratio
     (NULL when the earlier period had none)."""
-    ref = F.lit(reference_day).cast("date")
+    ref = F.lit(end_day).cast("date")
     age = F.datediff(ref, F.col("date"))
     recent = F.sum(F.when((age >= 0) & (age < days), F.col("crime_count")).otherwise(0))
     prior = F.sum(F.when((age >= days) & (age < 2 * days), F.col("crime_count")).otherwise(0))

@@ -72,7 +72,7 @@ def run_json_batch(spark: SparkSession, lake: Lake, responses: DataFrame, batch:
     return incremental_run(spark, lake, read_layer(spark, landing, BRONZE_SCHEMA), batch)
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- expected results as SQL (DuckDB, tables registered as views by name) ----
 
 _RECORD_STRUCTURE = ('[{' + ", ".join(
     f'"{c}": "BOOLEAN"' if c in ("arrest", "domestic") else

@@ -174,8 +174,8 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replayed_lake(spark: SparkSession, tables_dir: str, daily_mode: str = "insert") -> Lake:
     """A lake after the backfill and every daily run in order.
 
-    In ``insert`` mode the daily table starts empty, as the historical
-    deployment's did. In ``recompute`` mode it starts as the counts of the
+    In ``insert`` mode the daily table starts empty, as a new
+    deployment's does. In ``recompute`` mode it starts as the counts of the
     initial store, so that it always equals the store's counts, including
     days no run touches.
     """
@@ -215,8 +215,8 @@ def replay_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def area_panel_from_loaded_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The panel the historical training read: the stored counts after every
-    run joined with rates from the store after every run."""
+    """The training panel read from the stored daily table: the stored counts
+    after every run joined with rates from the store after every run."""
     lake = rebuilt_lake(spark, tables_dir)
     return panel.panel_from_daily(lake.read_daily(spark), lake.read_store(spark))
 
@@ -236,7 +236,7 @@ def store_month_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              F.count_distinct("id").alias("ids"))
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- expected results as SQL (DuckDB, tables registered as views by name) ----
 
 _FEED_COLS = ("id, case_number, date, block, iucr, primary_type, description, "
               "location_description, arrest, domestic, beat, district, ward, community_area, "

@@ -50,8 +50,9 @@ N_FOLDS = 3
 MAX_BINS = 256
 SEARCH_PARALLELISM = 16
 
-# The search grid of the historical model (3,840 points), in parameter order.
-REFERENCE_GRID = {
+# The hyper-parameter grid the count model is tuned over (3,840 points), in
+# parameter order.
+SEARCH_GRID = {
     "n_estimators": [100, 200, 300, 500],
     "learning_rate": [0.01, 0.05, 0.1, 0.2],
     "max_depth": [3, 4, 5, 6, 8],
@@ -79,7 +80,7 @@ CANDIDATE_SCHEMA = T.StructType([
 ])
 
 
-def sample_candidates(grid: dict = REFERENCE_GRID, n: int = N_CANDIDATES,
+def sample_candidates(grid: dict = SEARCH_GRID, n: int = N_CANDIDATES,
                       seed: int = SEED) -> list[dict]:
     """``n`` distinct grid points drawn with a fixed seed, in draw order."""
     names = list(grid)

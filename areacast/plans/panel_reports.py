@@ -138,7 +138,7 @@ def primary_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.offence_mix(store(spark, tables_dir))
 
 
-# -- reference SQL (DuckDB, tables registered as views under their names) ----
+# -- expected results as SQL (DuckDB, tables registered as views by name) ----
 
 DAILY_COUNTS_SQL = sql.daily_counts("raw_crimes")
 

@@ -1,6 +1,6 @@
 """DuckDB SQL fragments stating the cleaning and windowing rules.
 
-The query modules build their reference SQL from these pieces; each piece
+The query modules build the SQL of their expected results from these pieces; each piece
 restates one rule of the Spark code independently (regular expressions and
 ``try_strptime`` instead of ``try_make_timestamp_ntz``, window functions
 instead of grouped struct minimums), so a test that compares the two checks

@@ -37,8 +37,8 @@ BRONZE_SCHEMA = T.StructType(
 
 BRONZE_COLUMNS = [f.name for f in BRONZE_SCHEMA.fields]
 
-# Columns a batch must carry before it is cleaned. updated_on is not in the
-# historical list but every cleaned batch reads it, so it is required as well.
+# Columns a batch must carry before it is cleaned. updated_on is among them
+# because every cleaned batch reads it: a batch without it fails up front.
 REQUIRED_COLUMNS = [
     "id", "case_number", "date", "primary_type", "community_area", "district",
     "beat", "latitude", "longitude", "arrest", "domestic", "updated_on",

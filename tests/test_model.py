@@ -37,7 +37,7 @@ def test_grid_sample_is_distinct_and_seeded():
     assert len({tuple(sorted(c.items())) for c in a}) == 30
     for c in a:
         for key, value in c.items():
-            assert value in m.REFERENCE_GRID[key]
+            assert value in m.SEARCH_GRID[key]
 
 
 def test_search_chooses_exactly_one(spark, run):
