@@ -16,10 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted timestamp text: ISO date and time with a 'T', optionally with
-# milliseconds, or with a space and no fraction.
-TIMESTAMP_T_FORM = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?$"
-TIMESTAMP_SPACE_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-_TIMESTAMP_PARTS = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2}(\.\d{3})?)$"
+# milliseconds, or with a space and no fraction. Both put every part at a
+# fixed position, so one match validates and substrings extract.
+TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{3})?| \d{2}:\d{2}:\d{2})$"
 
 # A decimal numeral: optional sign, digits with an optional point, optional
 # exponent. 'NaN', 'inf', '1d' and blanks are not numerals.
@@ -29,15 +28,14 @@ _PLAIN_INTEGER = r"^[+-]?\d{1,18}$"
 
 def parse_timestamp(text: Column) -> Column:
     """Text to ``timestamp_ntz`` from the accepted ISO forms, else NULL."""
-    accepted = text.rlike(TIMESTAMP_T_FORM) | text.rlike(TIMESTAMP_SPACE_FORM)
+    accepted = text.rlike(TIMESTAMP_FORM)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIMESTAMP_PARTS, i)
+    def part(pos: int, length: int, kind: str = "int") -> Column:
+        return F.substring(text, pos, length).try_cast(kind)
 
-    seconds = part(6).cast("decimal(9,6)")
-    built = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds)
+    seconds = part(18, 6, "decimal(9,6)")
+    built = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2),
+                                     part(15, 2), seconds)
     # make_timestamp accepts second 60 as a leap second; the feed's text never
     # means that, so it is rejected like any other impossible time.
     return F.when(accepted & (seconds < 60), built)
@@ -69,8 +67,19 @@ def parse_whole_number(text: Column) -> tuple[Column, Column]:
 def parse_integer(text: Column, name: str = "value") -> Column:
     """Text to bigint by :func:`parse_whole_number`; a non-whole numeral
     raises an error that fails the query."""
-    value, fractional = parse_whole_number(text)
+    return integer_from_number(text, parse_double(text), name)
+
+
+def integer_from_number(text: Column, number: Column, name: str = "value") -> Column:
+    """Bigint from ``text`` given ``number``, its :func:`parse_double` value
+    (passed in so a caller can compute it once, in an earlier projection).
+    Plain integer text is cast directly, keeping every digit; a non-whole
+    numeral raises an error that fails the query."""
+    trimmed = F.trim(text)
+    whole = (number == F.floor(number)) & (F.abs(number) < 9.0e18)
+    value = (F.when(trimmed.rlike(_PLAIN_INTEGER), trimmed.try_cast("long"))
+             .when(whole, number.cast("long")))
     return F.when(
-        fractional,
+        number.isNotNull() & ~whole,
         F.raise_error(F.concat(F.lit(f"non-integral {name}: "), text)).cast("long"),
     ).otherwise(value)

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from areacast.functions.parsing import parse_double, parse_integer, parse_timestamp
+from areacast.functions.parsing import integer_from_number, parse_double, parse_timestamp
 from areacast.schemas import (
     COMPLETE_COLUMNS, DOUBLE_COLUMNS, INCIDENT_SCHEMA, INTEGER_COLUMNS,
     REQUIRED_COLUMNS, TIMESTAMP_COLUMNS)
@@ -47,26 +47,28 @@ def validate_rows(df: DataFrame) -> bool:
     return not df.isEmpty()
 
 
-def typed_columns(df: DataFrame) -> dict[str, Column]:
-    """Lenient typed versions of the timestamp, coordinate and code columns
-    that ``df`` has. A non-whole code fails the query when evaluated."""
+def coerce_types(df: DataFrame) -> DataFrame:
+    """Replace the text columns with their typed versions; others unchanged.
+
+    A code column's numeral is parsed once, in its own projection, and the
+    integer and the whole-number check are derived from that column (Spark
+    does not re-inline an expensive expression that is used twice). A
+    non-whole code fails the query when evaluated.
+    """
     present = set(df.columns)
-    out: dict[str, Column] = {}
+    codes = [c for c in INTEGER_COLUMNS if c in present]
+    staged = df.withColumns({f"_number_{c}": parse_double(F.col(c).cast("string"))
+                             for c in codes})
+    typed: dict[str, Column] = {}
     for c in TIMESTAMP_COLUMNS:
         if c in present:
-            out[c] = parse_timestamp(F.col(c).cast("string"))
+            typed[c] = parse_timestamp(F.col(c).cast("string"))
     for c in DOUBLE_COLUMNS:
         if c in present:
-            out[c] = parse_double(F.col(c).cast("string"))
-    for c in INTEGER_COLUMNS:
-        if c in present:
-            out[c] = parse_integer(F.col(c).cast("string"), c)
-    return out
-
-
-def coerce_types(df: DataFrame) -> DataFrame:
-    """Replace the text columns with their typed versions; others unchanged."""
-    return df.withColumns(typed_columns(df))
+            typed[c] = parse_double(F.col(c).cast("string"))
+    for c in codes:
+        typed[c] = integer_from_number(F.col(c).cast("string"), F.col(f"_number_{c}"), c)
+    return staged.withColumns(typed).drop(*[f"_number_{c}" for c in codes])
 
 
 def drop_location(df: DataFrame) -> DataFrame:
@@ -159,7 +161,7 @@ def cleaning_report(bronze: DataFrame) -> DataFrame:
 
 __all__ = [
     "BatchValidationError", "missing_required_columns", "validate_columns",
-    "validate_rows", "typed_columns", "coerce_types", "drop_location", "incomplete",
+    "validate_rows", "coerce_types", "drop_location", "incomplete",
     "drop_incomplete", "first_delivered", "to_silver", "clean_batch",
     "rejection_reasons", "cleaning_report",
 ]
