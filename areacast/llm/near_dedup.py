@@ -9,8 +9,9 @@ on their full sets, and confirmed links are joined into components.
 No bucket is turned into all its pairs. In each round every node is tried only
 against the node that leads one of its buckets and agrees with it on the most
 bands. This soon joins even very large groups. What is left are buckets
-whose nodes are in different components: their pairs across components are
-all checked, so no link between components goes unseen.
+whose nodes are in different components. There the signatures are compared
+block by block, across components, so no link between them goes unseen, and
+only pairs whose signatures agree come out.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ BANDS, BAND_MINIMA = 36, 5
 LEAST_AGREEMENT = 0.65
 #: Rounds in which nodes are tried against the leaders of their buckets.
 LEADER_ROUNDS = 3
+#: Nodes of a bucket that are compared at a time; a larger bucket is compared block by block.
+BLOCK_NODES = 512
 
 _random = np.random.default_rng(0xA11CE)
 _FACTORS = _random.integers(1, 1 << 63, BANDS * BAND_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -79,6 +82,27 @@ def _signatures(length: int):
     return sign
 
 
+def _likely_links(percent: int):
+    """From (nodes of one or two blocks) to the pairs across components whose signatures agree enough."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            blocks = batch.column(0)
+            ends = np.append(0, np.cumsum(np.diff(blocks.offsets.to_numpy())))
+            node, component, signature = blocks.flatten().flatten()
+            node, component = node.to_numpy(), component.to_numpy()
+            signature = np.frombuffer(b"".join(signature.to_pylist()), np.uint16).reshape(-1, len(_FACTORS))
+            found = [np.empty((2, 0), np.int64)]
+            for begin, end in zip(ends[:-1], ends[1:]):
+                for i in range(begin, end - 1):
+                    others = i + 1 + np.flatnonzero(component[i + 1:end] != component[i])
+                    agreement = (signature[others] == signature[i]).mean(axis=1)
+                    others = others[agreement >= LEAST_AGREEMENT * percent / SIMILARITY_PERCENT]
+                    found.append(np.sort([np.full(len(others), node[i]), node[others]], axis=0))
+            pairs = np.concatenate(found, axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+    return compare
+
+
 def _confirmed(length: int, percent: int):
     """From (a, b, signatures, texts) to the pairs whose full sets are similar enough."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,14 +176,15 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         links = found if links is None else links.unionByName(found)
         components = written(connected_components(links), "components")
 
-    sizes = grouped().groupBy("key", "component").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("key").agg(
-        F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("n")).filter("n > 1")
-    open_buckets = written(grouped().join(split.select("key", "largest"), "key"), "open-buckets")
-    outside = open_buckets.filter("component <> largest").select(
-        "key", F.col("node").alias("a"), F.col("component").alias("component_a"))
-    across = outside.join(open_buckets, "key").filter(
-        "component <> component_a and (component = largest or a < node)").select("a", F.col("node").alias("b")).distinct()
+    split = grouped().groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high")
+    signed = (grouped().join(split.select("key", F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks")), "key")
+              .join(candidates.select("node", "signature"), "node")
+              .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
+    across = (signed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+              .agg(F.collect_list(F.struct("node", "component", "signature")).alias("nodes"))
+              .select("nodes").mapInArrow(_likely_links(percent), "a long, b long").distinct())
     components = written(connected_components(links.unionByName(confirmed(across))), "components")
 
     placed = rows.select("id", "n_shingles", "node").join(components, "node", "left").withColumn(
