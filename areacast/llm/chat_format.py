@@ -150,11 +150,11 @@ def format_chats(df: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFr
     return canonical_turns(df, layouts).withColumn("segments", F.flatten(F.transform("turns", pieces)))
 
 
-def formatted_text(segments: Column) -> Column:
+def formatted_text(segments: Column | str) -> Column:
     return F.array_join(F.transform(segments, lambda piece: piece["text"]), "")
 
 
-def read_turns(formatted: Column) -> Column:
+def read_turns(formatted: Column | str) -> Column:
     """The turns of a formatted conversation, read back from its text."""
     def turn(part: Column) -> Column:
         return F.struct(unescape(F.substring_index(part, SAYS, 1)).alias("role"), unescape(
@@ -162,7 +162,7 @@ def read_turns(formatted: Column) -> Column:
     return F.transform(F.filter(F.split(formatted, r"\Q" + START + r"\E"), lambda part, i: i > 0), turn)
 
 
-def loss_texts(segments: Column) -> Column:
+def loss_texts(segments: Column | str) -> Column:
     """The texts under the loss mask, unescaped, in order."""
     return F.transform(F.filter(segments, lambda piece: piece["loss"]), lambda piece: unescape(piece["text"]))
 

@@ -2,7 +2,7 @@
 
 A page's text nodes are put together by their path from the root. Each path
 gets the average length of its texts and their density of punctuation. Both
-are smoothed over neighbouring paths in page order and multiplied, since
+are smoothed over a section's neighbouring paths and multiplied, since
 articles have long texts with punctuation, and menus neither. The sections
 whose paths score above the threshold hold the main text. Elements that say
 themselves that they are something else (menus, forms, comments) never do.
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -100,7 +100,7 @@ def text_nodes(page: str) -> Iterator[tuple[int, _Element, str]]:
         yield block, stack[-1], html.unescape(page[at:])
 
 
-def smoothed(values: list[float]) -> list[float]:
+def smoothed(values: Sequence[float]) -> list[float]:
     """Each value averaged with half the weight of its neighbours."""
     return [(2 * x + (values[i - 1] if i else x) + (values[i + 1] if i + 1 < len(values) else x)) / 4
             for i, x in enumerate(values)]
@@ -117,11 +117,11 @@ def main_text(page: str | None) -> str:
             counts[0] += 1
             counts[1] += size
             counts[2] += len(_PUNCTUATION.findall(text))
-    lengths = smoothed([size / n for n, size, _ in paths.values()])
-    marks = smoothed([(1 + marks) / n for n, _, marks in paths.values()])
-    sections: dict[int, float] = {}
-    for (section, _), length, mark in zip(paths, lengths, marks):
-        sections[section] = max(sections.get(section, 0), length * mark)
+    ratios: dict[int, list[tuple[float, float]]] = {}
+    for (section, _), (n, size, marks) in paths.items():
+        ratios.setdefault(section, []).append((size / n, (1 + marks) / n))
+    sections = {section: max(length * mark for length, mark in zip(*map(smoothed, zip(*own))))
+                for section, own in ratios.items()}
     least = LEAST_SCORE * max(sections.values(), default=0)
     blocks: dict[int, list[str]] = {}
     for block, element, text in nodes:
