@@ -5,24 +5,8 @@ with an unshuffled holdout, tunes the model by a seeded random search over a
 fixed grid with contiguous folds, refits the chosen candidate on all training
 rows, scores the holdout, reports importances and saves the fitted pipeline.
 
-The learner is MLlib's ``GBTRegressor`` inside a ``Pipeline`` with a
-``VectorAssembler``, so fitting runs on the executors and the saved model
-scores raw feature columns. Grid parameters map onto it as:
-
-- ``n_estimators`` -> ``maxIter``;
-- ``learning_rate`` -> ``stepSize = learning_rate / 2``: MLlib's squared-error
-  trees fit twice the residual, so half the step gives the same update;
-- ``max_depth`` -> ``maxDepth``; ``subsample`` -> ``subsamplingRate``;
-- ``colsample_bytree`` -> ``featureSubsetStrategy`` as a fraction (MLlib
-  samples features per node, not per tree);
-- ``min_child_weight`` -> ``minInstancesPerNode`` (equal under squared error,
-  where every row has unit weight).
-
-``maxBins`` is 256 to match the histogram resolution of common boosted-tree
-libraries (Spark's default is 32).
-
-The search submits all (candidate, fold) fits concurrently from a pool of
-driver threads; each fit itself is a distributed job.
+The learner is ``areacast.operators.boosting``: the feature table has a row
+per area and day, so each task fits one candidate on all of it.
 """
 
 from __future__ import annotations
@@ -30,25 +14,19 @@ from __future__ import annotations
 import hashlib
 import itertools
 import random
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from areacast.operators import boosting
 from areacast.operators.evaluation import assign_folds, mark_holdout, regression_metrics
 from areacast.schemas import AREA, FEATURES, LABEL
 
 SEED = 42
 N_CANDIDATES = 30
 N_FOLDS = 3
-MAX_BINS = 256
-SEARCH_PARALLELISM = 16
 
 # The hyper-parameter grid the count model is tuned over (3,840 points), in
 # parameter order.
@@ -89,38 +67,18 @@ def sample_candidates(grid: dict = SEARCH_GRID, n: int = N_CANDIDATES,
     return [dict(zip(names, points[i])) for i in picks]
 
 
-def regressor(params: dict, seed: int = SEED) -> GBTRegressor:
-    """An MLlib boosted-tree regressor configured from grid-style parameters."""
-    colsample = float(params["colsample_bytree"])
-    return GBTRegressor(
-        featuresCol="features", labelCol=LABEL, predictionCol="prediction",
-        lossType="squared", seed=seed, maxBins=MAX_BINS,
-        maxIter=int(params["n_estimators"]),
-        stepSize=float(params["learning_rate"]) / 2,
-        maxDepth=int(params["max_depth"]),
-        subsamplingRate=float(params["subsample"]),
-        featureSubsetStrategy="all" if colsample >= 1.0 else repr(colsample),
-        minInstancesPerNode=int(params["min_child_weight"]))
+#: Order in which rows reach the learner, so that partitions don't matter.
+ROW_ORDER = [AREA, "date"]
 
 
-def pipeline(params: dict, seed: int = SEED) -> Pipeline:
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
-    return Pipeline(stages=[assembler, regressor(params, seed)])
+def fit(train: DataFrame, params: dict = DEFAULT_PARAMS, seed: int = SEED) -> list[Row]:
+    """The trees fitted on ``train`` (feature columns plus the label)."""
+    return boosting.fit_table(train, FEATURES, LABEL, ROW_ORDER, params, seed)
 
 
-def _as_training(df: DataFrame) -> DataFrame:
-    return df.withColumn(LABEL, F.col(LABEL).cast("double"))
-
-
-def fit(train: DataFrame, params: dict = DEFAULT_PARAMS, seed: int = SEED) -> PipelineModel:
-    """Fit one pipeline on ``train`` (feature columns plus the label)."""
-    return pipeline(params, seed).fit(_as_training(train))
-
-
-def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` with the model's unrounded ``prediction``; the internal
-    feature vector is dropped."""
-    return model.transform(rows).drop("features")
+def score(model: list[Row], rows: DataFrame) -> DataFrame:
+    """``rows`` with the model's unrounded ``prediction``."""
+    return boosting.with_prediction(model, rows, FEATURES)
 
 
 @dataclass
@@ -141,51 +99,12 @@ class SearchResult:
         return spark.createDataFrame(rows, CANDIDATE_SCHEMA)
 
 
-
-def fit_cost(params: dict) -> int:
-    """A rough relative cost of one fit: trees times levels."""
-    return int(params["n_estimators"]) * (int(params["max_depth"]) + 2)
-
-
-def search(train_with_folds: DataFrame, candidates: list[dict], seed: int = SEED,
-           parallelism: int = SEARCH_PARALLELISM) -> SearchResult:
+def search(train_with_folds: DataFrame, candidates: list[dict], seed: int = SEED) -> SearchResult:
     """Mean validation MAE of each candidate over the ``fold`` column's folds:
     each (candidate, fold) pair is fitted on the other folds and scored on its
-    own, exactly as k-fold cross-validation with fixed folds.
-
-    All pairs go to one pool of driver threads, costliest first, so that the
-    long fits start early and no fold waits for the previous one; every fit
-    is itself a distributed MLlib job. The training rows are assembled into
-    feature vectors once and cached per fold.
-    """
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error")
-    data = assembler.transform(_as_training(train_with_folds)).select(
-        "features", LABEL, F.col("fold").cast("int").alias("fold")).cache()
-    folds = sorted(r[0] for r in data.select("fold").distinct().collect())
-    splits = {k: (data.where(F.col("fold") != k).cache(), data.where(F.col("fold") == k).cache())
-              for k in folds}
-    evaluator = RegressionEvaluator(labelCol=LABEL, metricName="mae")
-    pairs = sorted(((i, k) for i in range(len(candidates)) for k in folds),
-                   key=lambda p: -fit_cost(candidates[p[0]]))
-
-    def run(pair: tuple[int, int]) -> tuple[int, float]:
-        i, k = pair
-        train, valid = splits[k]
-        model = regressor(candidates[i], seed).fit(train)
-        return i, evaluator.evaluate(model.transform(valid))
-
-    try:
-        with ThreadPoolExecutor(max(1, parallelism)) as pool:
-            scores = list(pool.map(run, pairs))
-    finally:
-        for train, valid in splits.values():
-            train.unpersist()
-            valid.unpersist()
-        data.unpersist()
-    per_candidate: dict[int, list[float]] = {}
-    for i, mae in scores:
-        per_candidate.setdefault(i, []).append(mae)
-    return SearchResult(candidates, [sum(v) / len(v) for _, v in sorted(per_candidate.items())])
+    own, all pairs in parallel."""
+    return SearchResult(candidates, boosting.cross_validated(
+        train_with_folds, FEATURES, LABEL, ROW_ORDER, candidates, seed))
 
 
 def fingerprint(df: DataFrame) -> str:
@@ -199,23 +118,25 @@ def fingerprint(df: DataFrame) -> str:
 
 @dataclass
 class TrainingRun:
-    model: PipelineModel
+    model: list[Row]
     search: SearchResult | None
     holdout: DataFrame
     metrics: DataFrame
     importances: DataFrame
 
 
-def feature_importances(model: PipelineModel, places: int = 4) -> list[tuple[str, float]]:
+def feature_importances(model: list[Row], places: int = 4) -> list[tuple[str, float]]:
     """Normalised importance per feature, highest first (ties by name)."""
-    gbt = model.stages[-1]
-    raw = gbt.featureImportances.toArray().tolist()
+    raw = [0.0] * len(FEATURES)
+    for tree in model:
+        for feature, gain in zip(tree.feature, tree.gain):
+            raw[feature] += gain
     total = sum(raw)
     shares = [(name, (v / total) if total > 0 else 0.0) for name, v in zip(FEATURES, raw)]
     return sorted(((n, round(v, places)) for n, v in shares), key=lambda t: (-t[1], t[0]))
 
 
-def importance_table(spark: SparkSession, model: PipelineModel) -> DataFrame:
+def importance_table(spark: SparkSession, model: list[Row]) -> DataFrame:
     ranked = feature_importances(model)
     rows = [(name, float(v), i + 1) for i, (name, v) in enumerate(ranked)]
     return spark.createDataFrame(rows, "feature string, importance double, rank int")
@@ -231,7 +152,6 @@ def split_and_fold(features: DataFrame, order_cols) -> tuple[DataFrame, DataFram
 
 def train_model(features: DataFrame, order_cols: tuple[str, ...] = (AREA, "date"),
                 candidates: list[dict] | None = None, seed: int = SEED,
-                parallelism: int = SEARCH_PARALLELISM,
                 cached_search: SearchResult | None = None) -> TrainingRun:
     """Split, search, refit the chosen candidate on all training rows, score
     the holdout. The holdout never influences the model."""
@@ -239,7 +159,7 @@ def train_model(features: DataFrame, order_cols: tuple[str, ...] = (AREA, "date"
     train, test = split_and_fold(features, order_cols)
     train = train.cache()
     cands = candidates if candidates is not None else sample_candidates(seed=seed)
-    result = cached_search or search(train, cands, seed, parallelism)
+    result = cached_search or search(train, cands, seed)
     best = result.candidates[result.best]
     model = fit(train.drop("fold"), best, seed)
     holdout = score(model, test).select("date", AREA, LABEL, "prediction")

@@ -15,13 +15,13 @@ import json
 from datetime import date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from areacast.functions.rounding import clamp_forecast
 from areacast.operators import features as feat
 from areacast.operators import history, panel
+from areacast.operators.boosting import TREE_SCHEMA
 from areacast.operators.evaluation import regression_metrics
 from areacast.plans import model as m
 from areacast.plans.panel_reports import CHRONOLOGICAL_ORDER, HOLDOUT_ORDER
@@ -42,16 +42,17 @@ def model_path(spark: SparkSession, name: str) -> str:
     return f"{models_root(spark)}/{name}"
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline, replacing any model at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(spark: SparkSession, model: list[Row], path: str) -> None:
+    """Save a model's trees, replacing any model at ``path``."""
+    spark.createDataFrame(model, TREE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def load_model(path: str) -> PipelineModel | None:
+def load_model(spark: SparkSession, path: str) -> list[Row] | None:
+    """The model saved at ``path``, or None if there is none."""
     try:
-        return PipelineModel.load(path)
-    except Exception as err:
-        if "does not exist" in str(err) or "PATH_NOT_FOUND" in str(err) or "not exist" in str(err):
+        return sorted(spark.read.schema(TREE_SCHEMA).parquet(path).collect())
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
 
@@ -70,13 +71,11 @@ def _features(spark: SparkSession, tables_dir: str, rate_lag: int = 0,
 
 
 def cached_search(spark: SparkSession, train_with_folds: DataFrame,
-                  candidates: list[dict] | None = None,
-                  parallelism: int = m.SEARCH_PARALLELISM) -> m.SearchResult:
+                  candidates: list[dict] | None = None) -> m.SearchResult:
     """The search over ``candidates`` on these rows, read from the search
     table if the same rows were searched before, else run and saved."""
     cands = candidates if candidates is not None else m.sample_candidates()
-    grid_key = hashlib.sha1(json.dumps(cands, sort_keys=True).encode()).hexdigest()[:12]
-    key = f"{m.fingerprint(train_with_folds)}-{grid_key}"
+    key = f"{m.fingerprint(train_with_folds)}-{candidates_key(cands)}"
     path = f"{models_root(spark)}/searches/{key}"
     try:
         rows = spark.read.parquet(path).orderBy("candidate").collect()
@@ -84,14 +83,21 @@ def cached_search(spark: SparkSession, train_with_folds: DataFrame,
             return m.SearchResult(cands, [r["mean_cv_mae"] for r in rows])
     except AnalysisException:
         pass
-    result = m.search(train_with_folds, cands, parallelism=parallelism)
+    result = m.search(train_with_folds, cands)
     result.table(spark).coalesce(1).write.mode("overwrite").parquet(path)
     return result
 
 
-def trained_path(spark: SparkSession, name: str, features: DataFrame) -> str:
-    """Where the model ``name`` trained on exactly these feature rows is saved."""
-    return f"{model_path(spark, name)}/{m.fingerprint(features)}"
+def candidates_key(candidates: list[dict]) -> str:
+    return hashlib.sha1(json.dumps(candidates, sort_keys=True).encode()).hexdigest()[:12]
+
+
+def trained_path(spark: SparkSession, name: str, features: DataFrame,
+                 candidates: list[dict] | None = None) -> str:
+    """Where the model ``name`` chosen from these candidates on exactly these
+    feature rows is saved."""
+    chosen_from = candidates_key(candidates or m.sample_candidates())
+    return f"{model_path(spark, name)}/{m.fingerprint(features)}-{chosen_from}"
 
 
 def _train(spark: SparkSession, features: DataFrame, order_cols: list[str],
@@ -99,8 +105,8 @@ def _train(spark: SparkSession, features: DataFrame, order_cols: list[str],
     train, _ = m.split_and_fold(features, order_cols)
     result = cached_search(spark, train, candidates)
     run = m.train_model(features, order_cols, candidates=result.candidates, cached_search=result)
-    path = trained_path(spark, name, features)
-    save_model(run.model, path)
+    path = trained_path(spark, name, features, candidates)
+    save_model(spark, run.model, path)
     reports = f"{path}-report"
     run.metrics.coalesce(1).write.mode("overwrite").parquet(f"{reports}/metrics")
     run.importances.coalesce(1).write.mode("overwrite").parquet(f"{reports}/importances")
@@ -108,10 +114,10 @@ def _train(spark: SparkSession, features: DataFrame, order_cols: list[str],
     return run
 
 
-def trained_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+def trained_model(spark: SparkSession, tables_dir: str) -> list[Row]:
     """The count model saved for these tables, trained first if there is none."""
     features = _features(spark, tables_dir)
-    model = load_model(trained_path(spark, TRAINED, features))
+    model = load_model(spark, trained_path(spark, TRAINED, features))
     if model is None:
         model = _train(spark, features, HOLDOUT_ORDER, TRAINED).model
     return model
@@ -145,15 +151,13 @@ def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predictions of the model before and after a save and load."""
-    model = trained_model(spark, tables_dir)
-    path = model_path(spark, "roundtrip")
-    save_model(model, path)
-    loaded = PipelineModel.load(path)
+    """Predictions of a model just trained, before and after a save and load."""
     rows = _features(spark, tables_dir)
-    before = m.score(model, rows).select("date", AREA, F.col("prediction").alias("prediction_before"))
-    after = m.score(loaded, rows).select("date", AREA, F.col("prediction").alias("prediction_after"))
-    return before.join(after, ["date", AREA])
+    model = _train(spark, rows, HOLDOUT_ORDER, TRAINED).model
+    loaded = load_model(spark, trained_path(spark, TRAINED, rows))
+    before = m.score(model, rows).withColumnRenamed("prediction", "prediction_before")
+    return m.score(loaded, before).select(
+        "date", AREA, "prediction_before", F.col("prediction").alias("prediction_after"))
 
 
 def score_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +173,7 @@ def model_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression_metrics(m.score(model, test))
 
 
-def forecast(model: PipelineModel, panel_rows: DataFrame, days: int = history.FORECAST_DAYS,
+def forecast(model: list[Row], panel_rows: DataFrame, days: int = history.FORECAST_DAYS,
              areas: list[int] | None = None) -> DataFrame:
     """Forecast ``days`` days after each area's last panel day, all areas in
     one job: predictions rounded to 2 places (ties to even), floored at 0."""

@@ -4,7 +4,6 @@ a saved model predicts exactly as before, forecasts cover every area."""
 import os
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from areacast.operators import panel
@@ -28,7 +27,7 @@ def tables(data_root):
 @pytest.fixture(scope="module")
 def run(spark, tables):
     features = modelling._features(spark, tables)
-    return m.train_model(features, ("date", AREA), candidates=SMALL, parallelism=4)
+    return m.train_model(features, ("date", AREA), candidates=SMALL)
 
 
 def test_grid_sample_is_distinct_and_seeded():
@@ -60,8 +59,8 @@ def test_holdout_beats_the_mean_label(spark, tables, run):
 
 def test_saved_model_predicts_the_same(spark, tables, run, tmp_path):
     path = str(tmp_path / "model")
-    modelling.save_model(run.model, path)
-    loaded = PipelineModel.load(path)
+    modelling.save_model(spark, run.model, path)
+    loaded = modelling.load_model(spark, path)
     rows = modelling._features(spark, tables)
     a = m.score(run.model, rows).select("date", AREA, F.col("prediction").alias("a"))
     b = m.score(loaded, rows).select("date", AREA, F.col("prediction").alias("b"))
@@ -86,8 +85,7 @@ def test_importances_are_normalised(spark, run):
 
 def test_queries_load_the_saved_model(spark, tables):
     features = modelling._features(spark, tables)
-    modelling._train(spark, features, modelling.HOLDOUT_ORDER, modelling.TRAINED,
-                     candidates=SMALL)
+    modelling.train_job(spark, tables)
     panel_rows = panel.panel_from_incidents(modelling._incidents(spark, tables))
     n_areas = panel_rows.select(AREA).distinct().count()
     assert modelling.forecast_job(spark, tables).count() == 7 * n_areas
@@ -100,3 +98,18 @@ def test_queries_load_the_saved_model(spark, tables):
     assert rt.where(F.col("prediction_before") != F.col("prediction_after")).count() == 0
     metrics = modelling.model_metrics_report(spark, tables).first()
     assert metrics["mae"] >= 0 and metrics["rmse"] >= metrics["mae"]
+
+
+def test_partitions_do_not_change_the_model(spark, tables):
+    features = modelling._features(spark, tables)
+    fits = [m.fit(features.repartition(n), SMALL[1]) for n in (1, 13)]
+    assert fits[0] == fits[1]
+
+
+def test_training_queries_return_their_rows(spark, tables):
+    chosen = [r for r in modelling.tune_model(spark, tables).collect() if r["chosen"]]
+    assert len(chosen) == 1
+    n_test = modelling.fit_boosted_trees(spark, tables).count()
+    assert modelling.train_chronological(spark, tables).count() == n_test
+    backtest = modelling.forecast_backtest(spark, tables)
+    assert backtest.count() == 7 * backtest.select(AREA).distinct().count()
