@@ -18,12 +18,19 @@ from pyspark.sql import functions as F
 # Accepted timestamp text: ISO date and time with a 'T', optionally with
 # milliseconds, or with a space and no fraction. Both put every part at a
 # fixed position, so one match validates and substrings extract.
-TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{3})?| \d{2}:\d{2}:\d{2})$"
+TIMESTAMP_FORM = r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}:\d{2}(\.\d{3})?| \d{2}:\d{2}:\d{2})\z"
 
 # A decimal numeral: optional sign, digits with an optional point, optional
 # exponent. 'NaN', 'inf', '1d' and blanks are not numerals.
-DECIMAL_NUMERAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_PLAIN_INTEGER = r"^[+-]?\d{1,18}$"
+DECIMAL_NUMERAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+_PLAIN_INTEGER = r"^[+-]?\d{1,18}\z"
+
+
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def _stripped(text: Column) -> Column:
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -42,43 +49,24 @@ def parse_timestamp(text: Column) -> Column:
 
 
 def parse_double(text: Column) -> Column:
-    """Text to double when it is a decimal numeral (surrounding blanks
-    ignored), else NULL. 'NaN' text gives NULL, not NaN."""
-    trimmed = F.trim(text)
-    return F.when(trimmed.rlike(DECIMAL_NUMERAL), trimmed.try_cast("double"))
-
-
-def parse_whole_number(text: Column) -> tuple[Column, Column]:
-    """Parse an integer code. Returns ``(value, is_fractional)``.
-
-    ``'007'`` is 7 and ``'25.0'`` is 25; non-numeric text is NULL.
-    ``is_fractional`` is true for a numeral that is not a whole number
-    (``'1.5'``), which callers treat as a failed batch.
-    """
-    trimmed = F.trim(text)
-    as_double = parse_double(text)
-    whole = (as_double == F.floor(as_double)) & (F.abs(as_double) < 9.0e18)
-    value = (F.when(trimmed.rlike(_PLAIN_INTEGER), trimmed.try_cast("long"))
-             .when(whole, as_double.cast("long")))
-    fractional = as_double.isNotNull() & ~whole
-    return value, fractional
-
-
-def parse_integer(text: Column, name: str = "value") -> Column:
-    """Text to bigint by :func:`parse_whole_number`; a non-whole numeral
-    raises an error that fails the query."""
-    return integer_from_number(text, parse_double(text), name)
+    """Text to double when it is a decimal numeral (surrounding white space
+    ignored), else NULL. 'NaN' text and numbers beyond a double's range give
+    NULL, not NaN or infinity."""
+    trimmed = _stripped(text)
+    value = F.when(trimmed.rlike(DECIMAL_NUMERAL), trimmed.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def integer_from_number(text: Column, number: Column, name: str = "value") -> Column:
     """Bigint from ``text`` given ``number``, its :func:`parse_double` value
     (passed in so a caller can compute it once, in an earlier projection).
     Plain integer text is cast directly, keeping every digit; a non-whole
-    numeral raises an error that fails the query."""
-    trimmed = F.trim(text)
-    whole = (number == F.floor(number)) & (F.abs(number) < 9.0e18)
+    numeral raises an error that fails the query, and a whole number too large
+    for a bigint is NULL."""
+    trimmed = _stripped(text)
+    whole = number % 1 == 0
     value = (F.when(trimmed.rlike(_PLAIN_INTEGER), trimmed.try_cast("long"))
-             .when(whole, number.cast("long")))
+             .when(whole, number.try_cast("long")))
     return F.when(
         number.isNotNull() & ~whole,
         F.raise_error(F.concat(F.lit(f"non-integral {name}: "), text)).cast("long"),

@@ -6,8 +6,7 @@ position in that order. A window without ``partitionBy`` would pull every row
 into one task, so the position is built in two parts instead: the number of
 rows per leading key (areas, or days) is aggregated, turned into running
 offsets over that small table, and added to the row's rank within its key.
-The offset table has one row per distinct leading key; it is broadcast only
-when it is below a fixed row bound, and joined by shuffle otherwise.
+The offset table has one row per distinct leading key.
 """
 
 from __future__ import annotations
@@ -21,12 +20,6 @@ from areacast.functions.rounding import half_even
 
 TEST_FRACTION = 0.2
 N_FOLDS = 3
-BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def with_position(df: DataFrame, order_cols: list[str]) -> tuple[DataFrame, int]:
@@ -38,7 +31,7 @@ def with_position(df: DataFrame, order_cols: list[str]) -> tuple[DataFrame, int]
         "_offset",
         F.coalesce(F.sum("_size").over(Window.orderBy(lead).rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0)))
-    offsets = broadcast_if_small(offsets.select(lead, "_offset", "_size").cache())
+    offsets = offsets.select(lead, "_offset", "_size").cache()
     total = offsets.agg(F.sum("_size")).first()[0] or 0
     within = Window.partitionBy(lead).orderBy(*rest) if rest else Window.partitionBy(lead).orderBy(lead)
     ranked = df.withColumn("_rank", F.row_number().over(within) - 1)

@@ -1,15 +1,13 @@
 """Extract windows: which landed records a run takes.
 
 A backfill takes everything dated at or after ``as_of - days`` (no upper
-bound); a daily run takes ``[as_of - 24 h, as_of)``. Both keep the newest
-``limit`` records, newest ``date`` first with ties broken by the smaller id
-(as text) and then the smaller delivery position, so the cut is deterministic.
-``limit=None`` takes the whole window with no sort at all.
+bound); a daily run takes ``[as_of - 24 h, as_of)``. Both take the whole
+window, with no sort. A feed that hands out so many records at most can be
+imitated with ``limit``: it keeps the newest ones by ``date``, ties broken by
+the smaller id (as text) and then the smaller delivery position.
 
 The window predicate is on the parsed timestamp, so text that does not parse
-is never extracted. When the limit is small Spark plans a per-partition top-k
-(``TakeOrderedAndProject``); above its threshold it falls back to a
-distributed sort, so large caps never funnel through one task.
+is never extracted.
 """
 
 from __future__ import annotations
@@ -22,9 +20,7 @@ from pyspark.sql import functions as F
 from areacast.functions.parsing import parse_timestamp
 
 BACKFILL_DAYS = 150
-BACKFILL_LIMIT = 50_000
 INCREMENTAL_HOURS = 24
-INCREMENTAL_LIMIT = 10_000
 RUN_HOUR = 6
 
 
@@ -40,11 +36,6 @@ def run_time_of_batch(batch: str, hour: int = RUN_HOUR) -> datetime:
     return datetime.strptime(batch, "%Y%m%d").replace(hour=hour)
 
 
-def batch_name_of_run(as_of: datetime) -> str:
-    """The batch name a daily run at ``as_of`` lands under."""
-    return as_of.strftime("%Y%m%d")
-
-
 def _ts_literal(value: datetime):
     return F.lit(value).cast("timestamp_ntz")
 
@@ -69,7 +60,7 @@ def time_window(feed: DataFrame, lower: datetime, upper: datetime | None,
 
 
 def backfill_window(feed: DataFrame, as_of: datetime | str = "2024-05-31 06:00:00",
-                    days: int = BACKFILL_DAYS, limit: int | None = BACKFILL_LIMIT) -> DataFrame:
+                    days: int = BACKFILL_DAYS, limit: int | None = None) -> DataFrame:
     """The backfill extract: dated at or after ``as_of - days``, newest ``limit``."""
     start = as_timestamp(as_of) - timedelta(days=days)
     return time_window(feed, start, None, limit)
@@ -77,7 +68,7 @@ def backfill_window(feed: DataFrame, as_of: datetime | str = "2024-05-31 06:00:0
 
 def incremental_window(feed: DataFrame, as_of: datetime | str,
                        hours: int = INCREMENTAL_HOURS,
-                       limit: int | None = INCREMENTAL_LIMIT) -> DataFrame:
+                       limit: int | None = None) -> DataFrame:
     """A daily extract: dated in ``[as_of - hours, as_of)``, newest ``limit``."""
     end = as_timestamp(as_of)
     return time_window(feed, end - timedelta(hours=hours), end, limit)

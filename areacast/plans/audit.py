@@ -12,6 +12,7 @@ import time
 from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from areacast.schemas import AUDIT_SCHEMA
@@ -57,7 +58,9 @@ class AuditLog:
     def read(self) -> DataFrame:
         try:
             return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.path).orderBy("run_date")
-        except Exception:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
 
 
@@ -78,7 +81,7 @@ def run_stage(audit: AuditLog, process: str, work: Callable[[], tuple[int, int,
         if after_stage is not None:
             after_stage(process)
     except Exception as err:
-        audit.record(process, "failed", 0, 0, f"{type(err).__name__}: {err}"[:2000],
+        audit.record(process, "failed", 0, 0, f"{type(err).__name__}: {err}",
                      time.monotonic() - clock, started)
         raise
     audit.record(process, "success", fetched, loaded, note, time.monotonic() - clock, started)

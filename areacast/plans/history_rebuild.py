@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from areacast.functions.parsing import parse_timestamp
 from areacast.operators.cleaning import coerce_types, drop_incomplete, drop_location, first_delivered
 from areacast.operators.extract import (
-    BACKFILL_DAYS, BACKFILL_LIMIT, INCREMENTAL_HOURS, INCREMENTAL_LIMIT, RUN_HOUR, backfill_window)
+    BACKFILL_DAYS, INCREMENTAL_HOURS, RUN_HOUR, backfill_window)
 from areacast.operators.loading import absent_rows, touched_days
 from areacast.operators.panel import daily_counts
 from areacast.plans.audit import AuditLog
@@ -39,7 +39,7 @@ BACKFILL_KEY = "0"
 
 
 def daily_windows(feed: DataFrame, hours: int = INCREMENTAL_HOURS,
-                  limit: int | None = INCREMENTAL_LIMIT, run_hour: int = RUN_HOUR) -> DataFrame:
+                  limit: int | None = None, run_hour: int = RUN_HOUR) -> DataFrame:
     """Every daily batch's extract at once: rows dated in the 24 hours before
     06:00 of the batch's day, the newest ``limit`` per batch."""
     daily = feed.where(F.col("batch").rlike(r"^\d{8}$"))
@@ -64,12 +64,13 @@ def clean_per_batch(bronze: DataFrame) -> DataFrame:
 
 
 def run_rows(feed: DataFrame, include_backfill: bool = True,
-             as_of: datetime = BACKFILL_AS_OF) -> tuple[DataFrame, DataFrame]:
+             as_of: datetime = BACKFILL_AS_OF, backfill_limit: int | None = None,
+             limit: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(extracted rows, cleaned rows) of every run, each with its ``run_key``."""
-    windows = daily_windows(feed)
+    windows = daily_windows(feed, limit=limit)
     if include_backfill:
         initial = backfill_window(feed.where(F.col("batch") == BACKFILL_BATCH), as_of,
-                                  BACKFILL_DAYS, BACKFILL_LIMIT)
+                                  BACKFILL_DAYS, backfill_limit)
         windows = initial.unionByName(windows)
     key = F.when(F.col("batch") == BACKFILL_BATCH, F.lit(BACKFILL_KEY)).otherwise(F.col("batch"))
     extracted = windows.withColumn("run_key", key)
@@ -114,14 +115,15 @@ def _audit_rows(extracted: DataFrame, cleaned: DataFrame) -> list[tuple]:
 
 
 def rebuild_history(spark: SparkSession, lake: Lake, feed: DataFrame, daily_mode: str = "insert",
-                    include_backfill: bool = True) -> None:
+                    include_backfill: bool = True, backfill_limit: int | None = None,
+                    limit: int | None = None) -> None:
     """Apply the backfill and every daily run to the lake in one pass.
 
     The store must hold its starting rows; in ``insert`` mode the daily
     table's existing keys are kept and new keys get their first run's count,
     in ``recompute`` mode every touched day is rebuilt from the final store.
     """
-    extracted, cleaned = run_rows(feed, include_backfill)
+    extracted, cleaned = run_rows(feed, include_backfill, backfill_limit=backfill_limit, limit=limit)
     cleaned = cleaned.checkpoint()
     store = lake.read_store(spark)
     lake.append_store(absent_rows(first_run_rows(cleaned), store, ["id"]))

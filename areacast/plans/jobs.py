@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 
 from areacast.operators.cleaning import clean_batch
 from areacast.operators.extract import (
-    BACKFILL_DAYS, BACKFILL_LIMIT, INCREMENTAL_HOURS, INCREMENTAL_LIMIT, backfill_window,
-    incremental_window, run_time_of_batch)
+    BACKFILL_DAYS, INCREMENTAL_HOURS, backfill_window, incremental_window, run_time_of_batch)
 from areacast.operators.loading import (
     new_daily_rows, new_incidents, recount_days, touched_days)
 from areacast.plans.audit import AuditLog, StageHook, run_stage
@@ -38,9 +37,6 @@ from areacast.sources.batches import batch_exists, read_batch, write_batch
 BACKFILL_BATCH = "initial"
 BACKFILL_AS_OF = datetime(2024, 5, 31, 6, 0, 0)
 DAILY_MODES = ("insert", "recompute")
-#: Upper bound on the distinct days one batch may touch in recompute mode
-#: (about 27 years); the day list is small enough to filter partitions by.
-MAX_TOUCHED_DAYS = 10_000
 
 
 def _feed_batch(feed: DataFrame, batch: str) -> DataFrame:
@@ -100,11 +96,9 @@ def recompute_touched_days(spark: SparkSession, lake: Lake, cleaned: DataFrame)
     The touched days are a calendar-bounded list, so they are fetched and used
     as a partition filter on the store's months; only those months are read.
     """
-    days = [r[0] for r in touched_days(cleaned).limit(MAX_TOUCHED_DAYS + 1).collect()]
+    days = [r[0] for r in touched_days(cleaned).collect()]
     if not days:
         return
-    if len(days) > MAX_TOUCHED_DAYS:
-        raise ValueError("a batch touches more days than a recompute may rebuild")
     months = sorted({d.strftime("%Y-%m") for d in days})
     store = lake.read_store_months(spark, months)
     day_frame = spark.createDataFrame([(d,) for d in days], "date date")
@@ -127,7 +121,7 @@ def process_batch(spark: SparkSession, lake: Lake, batch: str, audit: AuditLog,
 
 def backfill_run(spark: SparkSession, lake: Lake, feed: DataFrame,
                  as_of: datetime | str = BACKFILL_AS_OF, days: int = BACKFILL_DAYS,
-                 limit: int | None = BACKFILL_LIMIT, daily_mode: str = "insert",
+                 limit: int | None = None, daily_mode: str = "insert",
                  after_stage: StageHook | None = None) -> dict:
     """The backfill: extract ``[as_of - days, ...)`` of the ``initial`` landing,
     clean it and load it."""
@@ -144,7 +138,7 @@ def backfill_run(spark: SparkSession, lake: Lake, feed: DataFrame,
 
 
 def incremental_run(spark: SparkSession, lake: Lake, feed: DataFrame, batch: str,
-                    hours: int = INCREMENTAL_HOURS, limit: int | None = INCREMENTAL_LIMIT,
+                    hours: int = INCREMENTAL_HOURS, limit: int | None = None,
                     daily_mode: str = "insert", after_stage: StageHook | None = None) -> dict:
     """The daily run landed as ``batch`` (``yyyyMMdd``): its 24 hours before
     06:00 that day, cleaned and loaded."""
@@ -169,8 +163,9 @@ def daily_batch_names(feed: DataFrame) -> list[str]:
 
 
 def replay_history(spark: SparkSession, lake: Lake, feed: DataFrame,
-                   daily_mode: str = "insert", batches: list[str] | None = None) -> None:
+                   daily_mode: str = "insert", batches: list[str] | None = None,
+                   backfill_limit: int | None = None, limit: int | None = None) -> None:
     """The backfill, then every daily run in batch-name order."""
-    backfill_run(spark, lake, feed, daily_mode=daily_mode)
+    backfill_run(spark, lake, feed, limit=backfill_limit, daily_mode=daily_mode)
     for batch in batches if batches is not None else daily_batch_names(feed):
-        incremental_run(spark, lake, feed, batch, daily_mode=daily_mode)
+        incremental_run(spark, lake, feed, batch, limit=limit, daily_mode=daily_mode)

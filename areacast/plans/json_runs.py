@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +11,16 @@ from areacast.operators.cleaning import BatchValidationError
 from areacast.plans.audit import AuditLog
 from areacast.plans.jobs import incremental_run
 from areacast.plans.lake import Lake
-from areacast.plans.loads import new_lake
+from areacast.plans.loads import INCREMENTAL_LIMIT, new_lake
 from areacast.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, FEED_COLUMNS, REQUIRED_COLUMNS
 from areacast.sources import json_feed
 from areacast.sources.batches import land_batches, read_layer
 from areacast.sources.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def _responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "feed_responses")
 
@@ -50,11 +55,15 @@ def json_run_job(spark: SparkSession, tables_dir: str, batch: str = "20240630")
     """A daily run fed from raw JSON: land, check, window, clean and load."""
     lake = new_lake(spark, tables_dir, "json-run")
     responses = _responses(spark, tables_dir).where(F.col("batch") == batch)
-    run_json_batch(spark, lake, responses, batch)
+    try:
+        run_json_batch(spark, lake, responses, batch, INCREMENTAL_LIMIT)
+    except BatchValidationError as err:
+        log.error("%s; the store stays as it was", err)
     return lake.read_store(spark)
 
 
-def run_json_batch(spark: SparkSession, lake: Lake, responses: DataFrame, batch: str) -> dict:
+def run_json_batch(spark: SparkSession, lake: Lake, responses: DataFrame, batch: str,
+                   limit: int | None = None) -> dict:
     """Land one run's responses, check its columns, then run it as a daily run
     (window, clean, load) from the landed pages.
 
@@ -69,7 +78,7 @@ def run_json_batch(spark: SparkSession, lake: Lake, responses: DataFrame, batch:
             "transform", "failed", error_message=f"batch {batch} fails the column check; "
             f"missing: {', '.join(missing) or 'no records'}")
         raise BatchValidationError(f"batch {batch} fails the column check")
-    return incremental_run(spark, lake, read_layer(spark, landing, BRONZE_SCHEMA), batch)
+    return incremental_run(spark, lake, read_layer(spark, landing, BRONZE_SCHEMA), batch, limit=limit)
 
 
 # -- expected results as SQL (DuckDB, tables registered as views by name) ----

@@ -129,6 +129,10 @@ class Lake:
             content = kept.unionByName(fresh.where(F.col("year_month").isin(months))).checkpoint()
             (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("year_month").parquet(self.store))
+            left = {r[0] for r in content.select("year_month").distinct().collect()}
+            for month in set(months) - left:  # all its rows moved to other months
+                content.limit(0).drop("year_month").write.mode("overwrite").parquet(
+                    f"{self.store}/year_month={month}")
         fresh.where(~F.col("year_month").isin(months) if months else F.lit(True)).write.mode(
             "append").partitionBy("year_month").parquet(self.store)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from areacast.operators import cleaning, loading, monitoring, panel
 from areacast.operators.extract import (
-    BACKFILL_DAYS, BACKFILL_LIMIT, INCREMENTAL_LIMIT, backfill_window, incremental_window,
+    BACKFILL_DAYS, backfill_window, incremental_window,
     run_time_of_batch)
 from areacast.plans.audit import AuditLog, audit_summary, run_stage
 from areacast.plans.jobs import (
@@ -29,6 +29,12 @@ from areacast.sources.batches import read_batch, write_batch
 from areacast.sources.tables import read_incidents, read_table
 
 
+#: The most records that one request to the city's feed returns, for a
+#: backfill and for a daily run. Reports of what such runs load keep to them;
+#: the runs themselves have no limit of their own.
+BACKFILL_LIMIT, INCREMENTAL_LIMIT = 50_000, 10_000
+
+
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "crime_feed")
 
@@ -153,21 +159,21 @@ def resent_record_changes(spark: SparkSession, tables_dir: str, batch: str = "in
 def backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store after one backfill run."""
     lake = new_lake(spark, tables_dir, "backfill")
-    backfill_run(spark, lake, _feed(spark, tables_dir))
+    backfill_run(spark, lake, _feed(spark, tables_dir), limit=BACKFILL_LIMIT)
     return lake.read_store(spark)
 
 
 def incremental_job(spark: SparkSession, tables_dir: str, batch: str = "20240628") -> DataFrame:
     """The store after one daily run."""
     lake = new_lake(spark, tables_dir, "incremental")
-    incremental_run(spark, lake, _feed(spark, tables_dir), batch)
+    incremental_run(spark, lake, _feed(spark, tables_dir), batch, limit=INCREMENTAL_LIMIT)
     return lake.read_store(spark)
 
 
 def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The audit rows one backfill run appends."""
     lake = new_lake(spark, tables_dir, "run-audit")
-    backfill_run(spark, lake, _feed(spark, tables_dir))
+    backfill_run(spark, lake, _feed(spark, tables_dir), limit=BACKFILL_LIMIT)
     return audit_summary(AuditLog(spark, lake.audit).read())
 
 
@@ -182,7 +188,8 @@ def replayed_lake(spark: SparkSession, tables_dir: str, daily_mode: str = "inser
     lake = new_lake(spark, tables_dir, f"replay-{daily_mode}")
     if daily_mode == "recompute":
         lake.append_daily(panel.daily_counts(lake.read_store(spark)))
-    replay_history(spark, lake, _feed(spark, tables_dir), daily_mode=daily_mode)
+    replay_history(spark, lake, _feed(spark, tables_dir), daily_mode=daily_mode,
+                   backfill_limit=BACKFILL_LIMIT, limit=INCREMENTAL_LIMIT)
     return lake
 
 
@@ -192,7 +199,8 @@ def rebuilt_lake(spark: SparkSession, tables_dir: str, daily_mode: str = "insert
     lake = new_lake(spark, tables_dir, f"rebuild-{daily_mode}")
     if daily_mode == "recompute":
         lake.append_daily(panel.daily_counts(lake.read_store(spark)))
-    rebuild_history(spark, lake, _feed(spark, tables_dir), daily_mode=daily_mode)
+    rebuild_history(spark, lake, _feed(spark, tables_dir), daily_mode=daily_mode,
+                    backfill_limit=BACKFILL_LIMIT, limit=INCREMENTAL_LIMIT)
     return lake
 
 

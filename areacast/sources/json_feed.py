@@ -20,14 +20,16 @@ from pyspark.sql import types as T
 
 from areacast.schemas import BRONZE_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, REQUIRED_COLUMNS
 
-_RECORDS = T.ArrayType(FEED_SCHEMA)
-_RAW_RECORDS = T.ArrayType(T.StringType())
+def _records(body: F.Column, record: T.DataType = FEED_SCHEMA) -> F.Column:
+    """The decoded records of a body, or NULL when it is not one JSON array.
 
-
-def _records(body: F.Column) -> F.Column:
-    """The decoded records of a body, or NULL when it is not a JSON array."""
-    is_array = F.ltrim(body).startswith("[")
-    return F.when(is_array, F.from_json(body, _RECORDS, {"mode": "PERMISSIVE"}))
+    The body is parsed as a field of an object, so that text after the array
+    makes the whole invalid instead of being ignored.
+    """
+    wrapped = T.StructType([T.StructField("records", T.ArrayType(record)),
+                            T.StructField("_corrupt_record", T.StringType())])
+    return F.from_json(F.concat(F.lit('{"records":'), body, F.lit("}")), wrapped,
+                       {"columnNameOfCorruptRecord": "_corrupt_record"})["records"]
 
 
 def scan_responses(responses: DataFrame) -> DataFrame:
@@ -82,9 +84,7 @@ def schema_check(responses: DataFrame, required: list[str] = REQUIRED_COLUMNS) -
     """Per run: records, the keys present in any record (unknown keys
     included), the required keys missing, and whether the run passes."""
     pages = first_copies(responses)
-    raw = pages.select("batch", F.explode(
-        F.when(F.ltrim("body").startswith("["),
-               F.from_json("body", _RAW_RECORDS, {"mode": "PERMISSIVE"}))).alias("rec"))
+    raw = pages.select("batch", F.explode(_records(F.col("body"), T.StringType())).alias("rec"))
     counts = raw.groupBy("batch").agg(F.count(F.lit(1)).alias("n_records"))
     # Distinct (batch, key) pairs first, so each run's list holds each key once.
     keys = (raw.select("batch", F.explode(F.json_object_keys("rec")).alias("key"))
