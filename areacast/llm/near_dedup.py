@@ -9,9 +9,10 @@ on their full sets, and confirmed links are joined into components.
 No bucket is turned into all its pairs. In each round every node is tried only
 against the node that leads one of its buckets and agrees with it on the most
 bands. This soon joins even very large groups. What is left are buckets
-whose nodes are in different components. There the signatures are compared
-block by block, across components, so no link between them goes unseen, and
-only pairs whose signatures agree come out.
+whose nodes are in different components. There the signatures, and where they
+agree the full sets, are compared block by block, so no link between components
+goes unseen. Only links that join components come out, fewer than a block has
+nodes.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,9 +36,11 @@ BANDS, BAND_MINIMA = 36, 5
 #: Share of equal minima below which full sets aren't compared; five standard deviations under 0.8.
 LEAST_AGREEMENT = 0.65
 #: Rounds in which nodes are tried against the leaders of their buckets.
-LEADER_ROUNDS = 3
-#: Nodes of a bucket that are compared at a time; a larger bucket is compared block by block.
-BLOCK_NODES = 512
+LEADER_ROUNDS = 2
+#: Shingles whose minima are taken together; a longer text is taken alone.
+RUN_SHINGLES = 1 << 15
+#: Nodes of a bucket, and bytes of their texts, that are compared at a time; a larger bucket is compared block by block.
+BLOCK_NODES, BLOCK_BYTES = 512, 4 << 20
 
 _random = np.random.default_rng(0xA11CE)
 _FACTORS = _random.integers(1, 1 << 63, BANDS * BAND_MINIMA, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -58,49 +62,100 @@ def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
                 yield whole(np.array([begin]), np.array([end])) if end > begin else words[:0]
 
 
+def _described(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Node, band keys and signature of each of several sets, none of them empty."""
+    shingles = np.concatenate(sets)
+    starts = np.cumsum([0, *map(len, sets[:-1])])
+    minima = np.stack([np.minimum.reduceat(shingles * factor + term, starts)
+                       for factor, term in zip(_FACTORS, _TERMS)], axis=1)
+    keys = sequence_hashes(minima.ravel(), BAND_MINIMA)[::BAND_MINIMA].reshape(-1, BANDS)
+    return (mixed(np.add.reduceat(mixed(shingles), starts)).view(np.int64),
+            mixed(keys + np.arange(BANDS, dtype=np.uint64)).view(np.int64),
+            (minima >> np.uint64(48)).astype(np.uint16))
+
+
 def _signatures(length: int):
     """From (id, version, text) to set size, node, band keys and signature."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, keys, signatures = [], [], [], []
+            sizes, run, held, described = [], [], 0, []
             for own in shingle_sets(batch.column(2), length):
                 sizes.append(len(own))
-                if not len(own):
-                    nodes.append(None)
-                    keys.append(None)
-                    signatures.append(None)
-                    continue
-                minima = np.array([(own * factor + term).min() for factor, term in zip(_FACTORS, _TERMS)])
-                nodes.append(int(mixed(np.add.reduce(mixed(own), keepdims=True)).view(np.int64)[0]))
-                keys.append(mixed(sequence_hashes(minima, BAND_MINIMA)[::BAND_MINIMA]
-                                  + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
-                signatures.append((minima >> np.uint64(48)).astype(np.uint16).tobytes())
+                if len(own):
+                    run.append(own)
+                    held += len(own)
+                if held >= RUN_SHINGLES:
+                    described.append(_described(run))
+                    run, held = [], 0
+            if run:
+                described.append(_described(run))
+            nodes, keys, signatures = [], [], []
+            for some in described:
+                nodes.extend(some[0].tolist())
+                keys.extend(some[1])
+                signatures.extend(row.tobytes() for row in some[2])
+            filled = pa.array(np.where(np.array(sizes, np.int64) > 0, np.cumsum(np.array(sizes) > 0) - 1, -1))
+            filled = pc.if_else(pc.greater_equal(filled, 0), filled, None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(keys, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
+                [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
+                 pa.array(nodes, pa.int64()).take(filled), pa.array(keys, pa.list_(pa.int64())).take(filled),
+                 pa.array(signatures, pa.binary()).take(filled)],
                 ["id", "version", "n_shingles", "node", "keys", "signature"])
     return sign
 
 
-def _likely_links(percent: int):
-    """From (nodes of one or two blocks) to the pairs across components whose signatures agree enough."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
+    """Whether two sets, each a sorted array, have the similarity."""
+    if 100 * min(len(one), len(other)) < percent * max(len(one), len(other)):
+        return False
+    places = np.minimum(np.searchsorted(other, one), len(other) - 1)
+    shared = int(np.count_nonzero(other[places] == one))
+    return 100 * shared >= percent * (len(one) + len(other) - shared)
+
+
+def _likely_pairs(band: int, block: np.ndarray, component: np.ndarray, signatures: np.ndarray,
+                  least: float) -> Iterator[tuple[int, int]]:
+    """Pairs across components with ``least`` equal minima; those of an earlier shared band are left to its bucket.
+
+    Nodes are sorted by component. If they are of two blocks, pairs within one are left to the block itself.
+    """
+    minima = np.ascontiguousarray(signatures.T)
+    beyond = np.searchsorted(component, component, "right")
+    two_blocks = block.min() < block.max()
+    for i in range(np.searchsorted(beyond, len(component))):
+        equal = minima[:, beyond[i]:] == minima[:, i, None]
+        likely = equal.view(np.uint8).sum(axis=0, dtype=np.uint8) >= least
+        if two_blocks:
+            likely &= block[beyond[i]:] != block[i]
+        others = np.flatnonzero(likely)
+        seen = equal[:band * BAND_MINIMA, others].reshape(band, BAND_MINIMA, len(others)).all(axis=1).any(axis=0)
+        for j in others[~seen]:
+            yield i, beyond[i] + j
+
+
+def _links_in_buckets(length: int, percent: int):
+    """From (band, nodes of one or two blocks of a bucket) to links that join their components."""
+    least = LEAST_AGREEMENT * percent / SIMILARITY_PERCENT * len(_FACTORS)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = batch.column(0)
-            ends = np.append(0, np.cumsum(np.diff(blocks.offsets.to_numpy())))
-            node, component, signature = blocks.flatten().flatten()
-            node, component = node.to_numpy(), component.to_numpy()
-            signature = np.frombuffer(b"".join(signature.to_pylist()), np.uint16).reshape(-1, len(_FACTORS))
-            found = [np.empty((2, 0), np.int64)]
-            for begin, end in zip(ends[:-1], ends[1:]):
-                for i in range(begin, end - 1):
-                    others = i + 1 + np.flatnonzero(component[i + 1:end] != component[i])
-                    agreement = (signature[others] == signature[i]).mean(axis=1)
-                    others = others[agreement >= LEAST_AGREEMENT * percent / SIMILARITY_PERCENT]
-                    found.append(np.sort([np.full(len(others), node[i]), node[others]], axis=0))
-            pairs = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-    return compare
+            found = []
+            for band, nodes in zip(batch.column(0).to_pylist(), batch.column(1)):
+                nodes = pa.RecordBatch.from_struct_array(nodes.values).sort_by("component")
+                node, component, block = (nodes[c].to_numpy() for c in ("node", "component", "block"))
+                signatures = np.frombuffer(b"".join(nodes["signature"].to_pylist()), np.uint16)
+                pairs = np.array(list(_likely_pairs(
+                    band, block, component, signatures.reshape(-1, len(_FACTORS)), least)), np.int64).reshape(-1, 2)
+                needed = np.unique(pairs)
+                sets = dict(zip(needed.tolist(), shingle_sets(nodes["text"].take(pa.array(needed)), length)))
+                component = component.copy()
+                for i, j in pairs.tolist():
+                    if component[i] != component[j] and _similar(sets[i], sets[j], percent):
+                        component[component == component[j]] = component[i]
+                        found.append((node[i], node[j]))
+            found = np.array(found, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+    return link
 
 
 def _confirmed(length: int, percent: int):
@@ -111,29 +166,14 @@ def _confirmed(length: int, percent: int):
                           for i in (2, 3))
             likely = (one == other).mean(axis=1) >= LEAST_AGREEMENT * percent / SIMILARITY_PERCENT
             batch = batch.filter(pa.array(likely))
-            similar = []
-            for x, y in zip(shingle_sets(batch.column(4), length), shingle_sets(batch.column(5), length)):
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            similar = [_similar(x, y, percent) for x, y in
+                       zip(shingle_sets(batch.column(4), length), shingle_sets(batch.column(5), length))]
             yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
     return confirm
 
 
-def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
-    """One row per input row with the group of near copies it belongs to.
-
-    Two documents are linked if their sets of distinct shingles (lower-cased
-    A-Z, words between ASCII white space) have a Jaccard similarity of at
-    least ``percent``; groups are the connected components of the links.
-
-    Returned: the id, ``n_shingles`` (size of the set), ``component_id`` (the
-    smallest id of the group) and ``kept`` (the id is that one). A text without
-    words is linked with nothing. A shorter text than a shingle is one
-    shingle. Repeated rows are copies of each other. Null ids stand behind all
-    others; a group of null ids only has a null ``component_id`` and is kept.
-    Other columns are ignored.
-    """
+def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, percent: int) -> DataFrame:
+    """For each row its id, version of the text, set size and component; the component is null without words."""
     if not 60 <= percent <= 100:
         raise ValueError("the bands are laid out for a similarity of 60 to 100 percent")
     texts = docs.select(F.col(id_col).alias("id"), version_of(F.col(text_col)).alias("version"),
@@ -141,24 +181,32 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = written(texts.mapInArrow(
         _signatures(shingle_words),
-        f"id {id_type}, version short, n_shingles long, node long, keys array<long>, signature binary"), "signatures")
+        f"id {id_type}, version long, n_shingles long, node long, keys array<long>, signature binary"), "signatures")
 
-    entries = rows.select("node", F.explode("keys").alias("key"))
+    entries = rows.select("node", F.posexplode("keys").alias("band", "key"))
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     members = written(entries.join(shared.select("key"), "key").distinct(), "buckets")
     examples = rows.join(members.select("node").distinct(), "node").groupBy("node").agg(
         F.min_by(F.struct("id", "version", "signature"), F.struct("id", "version")).alias("at")).select("node", "at.*")
     candidates = written(texts.join(
         examples, texts["id"].eqNullSafe(examples["id"]) & (texts["version"] == examples["version"]))
-        .dropDuplicates(["node"]).select("node", "signature", "text"), "candidates")
+        .dropDuplicates(["node"])
+        .select("node", "signature", "text", F.octet_length("text").alias("size")), "candidates")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
-        one, other = (candidates.select(*[F.col(c).alias(f"{c}_{side}") for c in candidates.columns]) for side in "ab")
+        one, other = (candidates.select(*[F.col(c).alias(f"{c}_{side}") for c in ("node", "signature", "text")])
+                      for side in "ab")
         return written(pairs.join(one, F.col("a") == F.col("node_a")).join(other, F.col("b") == F.col("node_b"))
                        .select("a", "b", "signature_a", "signature_b", "text_a", "text_b")
                        .mapInArrow(_confirmed(shingle_words, percent), "a long, b long"), "links")
 
-    links = components = None
+    components = None
+
+    def joined(links: DataFrame) -> DataFrame:
+        """The components with more links between them."""
+        if components is not None:
+            links = links.unionByName(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
+        return written(connected_components(links), "components")
 
     def grouped() -> DataFrame:
         """The bucket members with their components so far."""
@@ -172,25 +220,42 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         tried = (grouped().join(leaders, "key").filter("component <> leader.component")
                  .groupBy("node", F.col("leader.node").alias("leader")).agg(F.count("*").alias("bands"))
                  .groupBy(F.col("node").alias("a")).agg(F.max_by("leader", F.struct("bands", "leader")).alias("b")))
-        found = confirmed(tried)
-        links = found if links is None else links.unionByName(found)
-        components = written(connected_components(links), "components")
-
-    split = grouped().groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high")
-    signed = (grouped().join(split.select("key", F.ceil(F.col("n") / BLOCK_NODES).cast("int").alias("blocks")), "key")
-              .join(candidates.select("node", "signature"), "node")
-              .withColumn("own", F.pmod(F.xxhash64("node"), "blocks").cast("int")))
-    across = (signed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .groupBy("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-              .agg(F.collect_list(F.struct("node", "component", "signature")).alias("nodes"))
-              .select("nodes").mapInArrow(_likely_links(percent), "a long, b long").distinct())
-    components = written(connected_components(links.unionByName(confirmed(across))), "components")
-
-    placed = rows.select("id", "n_shingles", "node").join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    least = placed.filter("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
-    return placed.join(least, "component", "left").select(
+        components = joined(confirmed(tried))
+
+    split = grouped().join(candidates.select("node", "size"), "node").groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks"),
+    ).filter("low < high")
+    placed = (grouped().join(split.select("key", "blocks"), "key").join(candidates.drop("size"), "node")
+              .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    found = placed.groupBy("band", "key", F.least("block", "other"), F.greatest("block", "other")).agg(
+        F.collect_list(F.struct("node", "component", "block", "signature", "text")).alias("nodes")
+    ).select("band", "nodes").mapInArrow(_links_in_buckets(shingle_words, percent), "a long, b long")
+    components = joined(found)
+
+    return rows.select("id", "version", "n_shingles", "node").join(components, "node", "left").select(
+        "id", "version", "n_shingles", F.coalesce("component", "node").alias("component"))
+
+
+def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """One row per input row with the group of near copies it belongs to.
+
+    Two documents are linked if their sets of distinct shingles (lower-cased
+    A-Z, words between ASCII white space) have a Jaccard similarity of at
+    least ``percent``; groups are the connected components of the links.
+
+    Returned: the id, ``n_shingles`` (size of the set), ``component_id`` (the
+    smallest id of the group) and ``kept`` (the id is that one). A text without
+    words is linked with nothing. A shorter text than a shingle is one
+    shingle. Repeated rows are copies of each other. Null ids stand behind all
+    others; a group of null ids only has a null ``component_id`` and is kept.
+    Other columns are ignored.
+    """
+    rows = _grouped_rows(docs, id_col, text_col, shingle_words, percent)
+    least = rows.filter("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
+    return rows.join(least, "component", "left").select(
         F.col("id").alias(id_col), "n_shingles",
         F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")
     ).withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))
@@ -200,13 +265,20 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """The rows that stay, with all their columns: one of each group of near copies.
 
-    Nulls, short texts and ties are treated as in ``mark_near_copies``; of
-    rows that repeat an id within a group, one stays.
+    Of a group the row with the smallest id stays; null ids stand behind all
+    others. Rows without words all stay. Rows that repeat both id and text
+    count as one.
     """
-    kept = mark_near_copies(docs, id_col, text_col, shingle_words, percent).filter("kept").select(
-        F.xxhash64(id_col).alias("__id")).distinct()
-    return (docs.withColumn("__key", F.xxhash64(id_col)).join(kept, F.col("__key") == F.col("__id"))
-            .dropDuplicates(["__key"]).select(*[F.col(f"`{c}`") for c in docs.columns]))
+    rows = _grouped_rows(docs, id_col, text_col, shingle_words, percent)
+    first = rows.filter("component is not null").groupBy("component").agg(
+        F.min(F.struct(F.col("id").isNull().alias("without_id"), "id", "version")).alias("first"))
+    kept = first.select("first.id", "first.version").unionByName(
+        rows.filter("component is null").select("id", "version")).select(
+        F.col("id").alias("__kept_id"), F.col("version").alias("__kept_version"))
+    versions = docs.withColumn("__version", version_of(F.col(text_col)))
+    return (versions.join(kept, F.col(id_col).eqNullSafe(F.col("__kept_id"))
+                          & (F.col("__version") == F.col("__kept_version")), "left_semi")
+            .dropDuplicates([id_col, "__version"]).drop("__version"))
 
 
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -26,8 +26,8 @@ def words_of(text: Column) -> Column:
 
 
 def version_of(text: Column) -> Column:
-    """Two bytes that tell apart different texts under one repeated id."""
-    return (F.xxhash64(F.coalesce(text, F.lit(""))) % 32768).cast("smallint")
+    """A hash that tells apart different texts under one repeated or null id."""
+    return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
 def written(df: DataFrame, label: str) -> DataFrame:

@@ -136,7 +136,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     seeds = written(texts.mapInArrow(
         _anchors(window, ANCHOR_WORDS),
-        f"id {id_type}, version short, anchor long, context long, first int, windows short"), "anchors")
+        f"id {id_type}, version long, anchor long, context long, first int, windows short"), "anchors")
     twice = seeds.groupBy("anchor").agg(F.count("*").alias("places")).filter("places > 1").select("anchor")
     seeds = written(seeds.join(twice, "anchor"), "shared-anchors")
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from areacast.llm import near_dedup
 from areacast.llm.components import connected_components
 from areacast.llm.exact_dedup import drop_copies, mark_copies
 from areacast.llm.near_dedup import drop_near_copies, mark_near_copies
@@ -66,6 +67,23 @@ def test_near_copies_are_those_of_the_full_sets(documents):
     assert found == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_comparing_whole_buckets_block_by_block_gives_the_same_groups(documents, monkeypatch):
+    base = words(2, 120)
+    rows = [(i, " ".join(base[:i] + [f"own{i}"] + base[i + 1:100 + i % 20])) for i in range(0, 90, 3)]
+    rows += [(200 + i, " ".join(words(i, 60))) for i in range(5)]
+    found = {r.doc_id: r.component_id for r in mark_near_copies(documents(rows)).collect()}
+    monkeypatch.setattr(near_dedup, "LEADER_ROUNDS", 0)
+    monkeypatch.setattr(near_dedup, "BLOCK_NODES", 4)
+    assert {r.doc_id: r.component_id for r in mark_near_copies(documents(rows)).collect()} == found
+    assert found[87] == 0 and found[204] == 204
+
+
+def test_rows_without_id_stay_unless_they_are_near_copies(documents):
+    rows = [(None, " ".join(words(i, 50))) for i in range(4)]
+    left = drop_near_copies(documents(rows + rows[:2] + [(7, rows[3][1] + " end"), (8, "")]))
+    assert Counter(r.doc_id for r in left.collect()) == Counter([None, None, None, 7, 8])
+
+
 def test_near_copies_of_odd_and_no_rows(documents, odd_rows):
     docs = documents(odd_rows)
     assert mark_near_copies(docs).count() == len(odd_rows)
