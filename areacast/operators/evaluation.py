@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from areacast.functions.rounding import half_even
+from areacast.schemas import AREA, LABEL
 
 TEST_FRACTION = 0.2
 N_FOLDS = 3
@@ -84,3 +85,17 @@ def regression_metrics(scored: DataFrame, label: str = "crime_count",
     if places is None:
         return out
     return out.select(*[half_even(F.col(c), places).alias(c) for c in ("mae", "rmse", "r2")])
+
+
+def errors_by_area(forecasts: DataFrame, known: DataFrame) -> DataFrame:
+    """Per area: forecast days with and without an actual count, the mean
+    absolute error and the bias over the former, and the error of predicting
+    the area's mean count in ``known`` instead. Errors are NULL for an area
+    without scored days."""
+    error = F.col("predicted_crimes") - F.col("actual_count")
+    means = known.groupBy(AREA).agg(F.avg(LABEL).alias("mean_count"))
+    return forecasts.join(means, AREA, "left").groupBy(AREA).agg(
+        F.count("actual_count").alias("scored_days"),
+        F.count_if(F.col("actual_count").isNull()).alias("unscored_days"),
+        F.avg(F.abs(error)).alias("mae"), F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("mean_count") - F.col("actual_count"))).alias("baseline_mae"))

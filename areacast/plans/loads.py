@@ -193,14 +193,16 @@ def replayed_lake(spark: SparkSession, tables_dir: str, daily_mode: str = "inser
     return lake
 
 
-def rebuilt_lake(spark: SparkSession, tables_dir: str, daily_mode: str = "insert") -> Lake:
+def rebuilt_lake(spark: SparkSession, tables_dir: str, daily_mode: str = "insert",
+                 backfill_limit: int | None = BACKFILL_LIMIT,
+                 limit: int | None = INCREMENTAL_LIMIT) -> Lake:
     """A lake holding the outcome of the backfill and every daily run,
     computed in one pass instead of run by run (same tables)."""
     lake = new_lake(spark, tables_dir, f"rebuild-{daily_mode}")
     if daily_mode == "recompute":
         lake.append_daily(panel.daily_counts(lake.read_store(spark)))
     rebuild_history(spark, lake, _feed(spark, tables_dir), daily_mode=daily_mode,
-                    backfill_limit=BACKFILL_LIMIT, limit=INCREMENTAL_LIMIT)
+                    backfill_limit=backfill_limit, limit=limit)
     return lake
 
 

@@ -22,7 +22,8 @@ from areacast.functions.rounding import clamp_forecast
 from areacast.operators import features as feat
 from areacast.operators import history, panel
 from areacast.operators.boosting import TREE_SCHEMA
-from areacast.operators.evaluation import regression_metrics
+from areacast.operators.distributions import quantile_cuts
+from areacast.operators.evaluation import errors_by_area, regression_metrics
 from areacast.plans import model as m
 from areacast.plans.panel_reports import CHRONOLOGICAL_ORDER, HOLDOUT_ORDER
 from areacast.schemas import AREA, LABEL
@@ -123,6 +124,11 @@ def trained_model(spark: SparkSession, tables_dir: str) -> list[Row]:
     return model
 
 
+def train_and_save(spark: SparkSession, features: DataFrame) -> m.TrainingRun:
+    """Search, fit and save the count model for these feature rows, with its reports."""
+    return _train(spark, features, HOLDOUT_ORDER, TRAINED)
+
+
 # -- queries -----------------------------------------------------------------
 
 def tune_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -173,15 +179,21 @@ def model_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression_metrics(m.score(model, test))
 
 
+def raw_forecast(model: list[Row], panel_rows: DataFrame, days: int = history.FORECAST_DAYS) -> DataFrame:
+    """The unrounded ``prediction`` for ``days`` days after each area's last
+    panel day, all areas in one job."""
+    rows = history.forecast_features(history.recent_history(panel_rows), days)
+    return m.score(model, rows).select("date", AREA, "prediction")
+
+
 def forecast(model: list[Row], panel_rows: DataFrame, days: int = history.FORECAST_DAYS,
              areas: list[int] | None = None) -> DataFrame:
-    """Forecast ``days`` days after each area's last panel day, all areas in
-    one job: predictions rounded to 2 places (ties to even), floored at 0."""
+    """The forecast of the given or all areas, rounded to 2 places (ties to
+    even) and floored at 0."""
     if areas is not None:
         panel_rows = panel_rows.where(F.col(AREA).isin(areas))
-    rows = history.forecast_features(history.recent_history(panel_rows), days)
-    scored = m.score(model, rows)
-    return scored.select("date", AREA, clamp_forecast(F.col("prediction")).alias("predicted_crimes"))
+    return raw_forecast(model, panel_rows, days).select(
+        "date", AREA, clamp_forecast(F.col("prediction")).alias("predicted_crimes"))
 
 
 def forecast_job(spark: SparkSession, tables_dir: str, days: int = 7) -> DataFrame:
@@ -217,3 +229,24 @@ def forecast_backtest(spark: SparkSession, tables_dir: str, cut: str = BACKTEST_
     actual = panel.daily_counts(incidents).withColumnRenamed("crime_count", "actual_count")
     return predicted.join(actual, ["date", AREA], "left").select(
         "date", AREA, "predicted_crimes", "actual_count")
+
+
+def forecast_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forecast with a 90% interval: the 5% and 95% quantiles of the saved
+    model's errors on the holdout, pooled over areas, around each prediction."""
+    model = trained_model(spark, tables_dir)
+    _, test = m.split_and_fold(_features(spark, tables_dir), HOLDOUT_ORDER)
+    errors = m.score(model, test).select((F.col(LABEL) - F.col("prediction")).alias("error"))
+    low, high = quantile_cuts(errors, "error", [1, 19], 20).first()["cuts"]
+    predicted = F.col("prediction")
+    return raw_forecast(model, panel.panel_from_incidents(_incidents(spark, tables_dir))).select(
+        "date", AREA, clamp_forecast(predicted).alias("predicted_crimes"),
+        clamp_forecast(predicted + F.lit(low)).alias("lower"),
+        clamp_forecast(predicted + F.lit(high)).alias("upper"))
+
+
+def forecast_error_by_area(spark: SparkSession, tables_dir: str, cut: str = BACKTEST_CUT) -> DataFrame:
+    """Per area, the backtest's error beside that of predicting the area's mean
+    count up to the cut; shows where the model is weak."""
+    known = panel.panel_from_incidents(_incidents(spark, tables_dir)).where(F.col("date") <= F.lit(cut).cast("date"))
+    return errors_by_area(forecast_backtest(spark, tables_dir, cut), known)

@@ -81,24 +81,26 @@ def daily_window(batch: str, limit: int = 10_000) -> str:
     return f"SELECT * FROM ({daily_windows(limit)}) WHERE batch = '{batch}'"
 
 
-def run_rows(include_backfill: bool = True) -> str:
+def run_rows(include_backfill: bool = True, capped: bool = True) -> str:
     """Cleaned rows of every run with the run's order (backfill first, then
     daily batches by name)."""
+    initial, daily = (backfill_window(), daily_windows()) if capped else (
+        backfill_window(None), daily_windows(2**62))
     parts = []
     if include_backfill:
-        parts.append(f"SELECT *, '0' AS run_key FROM ({cleaned('(' + backfill_window() + ')')})")
-    parts.append(f"SELECT *, batch AS run_key FROM ({cleaned('(' + daily_windows() + ')')})")
+        parts.append(f"SELECT *, '0' AS run_key FROM ({cleaned('(' + initial + ')')})")
+    parts.append(f"SELECT *, batch AS run_key FROM ({cleaned('(' + daily + ')')})")
     return " UNION ALL ".join(parts)
 
 
-def replay_store(include_backfill: bool = True) -> str:
+def replay_store(include_backfill: bool = True, capped: bool = True) -> str:
     """The store after the runs: stored rows, then each new id's row from its
     first run."""
     return f"""SELECT {INCIDENT_COLS} FROM raw_crimes
 UNION ALL
 SELECT {INCIDENT_COLS} FROM (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY run_key) AS first_run
-  FROM ({run_rows(include_backfill)}) WHERE id NOT IN (SELECT id FROM raw_crimes))
+  FROM ({run_rows(include_backfill, capped)}) WHERE id NOT IN (SELECT id FROM raw_crimes))
 WHERE first_run = 1"""
 
 
