@@ -150,12 +150,16 @@ def cleaning_report(bronze: DataFrame) -> DataFrame:
 
     ``rows_read = duplicates_dropped + incomplete_dropped + rows_clean``.
     """
-    reasons = rejection_reasons(bronze)
-    return reasons.groupBy("batch").agg(
-        F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(F.col("reason") == "duplicate").alias("duplicates_dropped"),
-        F.count_if(F.col("reason").startswith("missing_")).alias("incomplete_dropped"),
-        F.count_if(F.col("reason").isNull()).alias("rows_clean"),
+    typed = coerce_types(bronze.select("batch", "_seq", "id", *COMPLETE_COLUMNS))
+    deliveries = typed.groupBy("batch", "id", "_seq").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(incomplete(typed)).alias("lacking"))
+    ids = deliveries.groupBy("batch", "id").agg(
+        F.sum("n").alias("n"), F.min(F.struct("_seq", "n", "lacking")).alias("first"))
+    return ids.groupBy("batch").agg(
+        F.sum("n").alias("rows_read"),
+        F.sum(F.col("n") - F.col("first.n")).alias("duplicates_dropped"),
+        F.sum("first.lacking").alias("incomplete_dropped"),
+        F.sum(F.col("first.n") - F.col("first.lacking")).alias("rows_clean"),
     )
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from areacast.functions.rounding import half_even
 from areacast.schemas import AREA, LABEL
+from areacast.session import checkpointed
 
 TEST_FRACTION = 0.2
 N_FOLDS = 3
@@ -42,8 +43,9 @@ def with_position(df: DataFrame, order_cols: list[str]) -> tuple[DataFrame, int]
 
 def mark_holdout(df: DataFrame, order_cols: list[str], test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Add ``is_test``: true for the last ``ceil(test_fraction * n)`` rows in
-    ``order_cols`` order (an unshuffled split)."""
-    placed, n = with_position(df, order_cols)
+    ``order_cols`` order (an unshuffled split). The rows are worked out once,
+    however many steps follow."""
+    placed, n = with_position(checkpointed(df), order_cols)
     n_test = math.ceil(test_fraction * n)
     return placed.withColumn("is_test", F.col("_pos") >= F.lit(n - n_test)).drop("_pos")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution (coalescing, skew-join
 #: splitting, runtime broadcast conversion) and no web UI.
@@ -54,3 +54,9 @@ def shared_work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder below the shared work root."""
     return f"{shared_work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows written once to the shared work folder, for use in several steps."""
+    shared_work_root(df.sparkSession)
+    return df.checkpoint()
