@@ -113,10 +113,11 @@ def _similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(one) + len(other) - shared)
 
 
-def _likely_pairs(band: int, block: np.ndarray, component: np.ndarray, signatures: np.ndarray,
+def _likely_pairs(band: int, block: np.ndarray, component: np.ndarray, signatures: np.ndarray, keys: np.ndarray,
                   least: float) -> Iterator[tuple[int, int]]:
     """Pairs across components with ``least`` equal minima; those of an earlier shared band are left to its bucket.
 
+    Whether a band is shared shows in its key only: signatures of large sets often agree where their minima don't.
     Nodes are sorted by component. If they are of two blocks, pairs within one are left to the block itself.
     """
     minima = np.ascontiguousarray(signatures.T)
@@ -128,7 +129,7 @@ def _likely_pairs(band: int, block: np.ndarray, component: np.ndarray, signature
         if two_blocks:
             likely &= block[beyond[i]:] != block[i]
         others = np.flatnonzero(likely)
-        seen = equal[:band * BAND_MINIMA, others].reshape(band, BAND_MINIMA, len(others)).all(axis=1).any(axis=0)
+        seen = (keys[beyond[i] + others, :band] == keys[i, :band]).any(axis=1)
         for j in others[~seen]:
             yield i, beyond[i] + j
 
@@ -144,8 +145,9 @@ def _links_in_buckets(length: int, percent: int):
                 nodes = pa.RecordBatch.from_struct_array(nodes.values).sort_by("component")
                 node, component, block = (nodes[c].to_numpy() for c in ("node", "component", "block"))
                 signatures = np.frombuffer(b"".join(nodes["signature"].to_pylist()), np.uint16)
+                keys = nodes["keys"].flatten().to_numpy().reshape(-1, BANDS)
                 pairs = np.array(list(_likely_pairs(
-                    band, block, component, signatures.reshape(-1, len(_FACTORS)), least)), np.int64).reshape(-1, 2)
+                    band, block, component, signatures.reshape(-1, len(_FACTORS)), keys, least)), np.int64).reshape(-1, 2)
                 needed = np.unique(pairs)
                 sets = dict(zip(needed.tolist(), shingle_sets(nodes["text"].take(pa.array(needed)), length)))
                 component = component.copy()
@@ -187,11 +189,11 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: in
     shared = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high")
     members = written(entries.join(shared.select("key"), "key").distinct(), "buckets")
     examples = rows.join(members.select("node").distinct(), "node").groupBy("node").agg(
-        F.min_by(F.struct("id", "version", "signature"), F.struct("id", "version")).alias("at")).select("node", "at.*")
+        F.min_by(F.struct("id", "version", "signature", "keys"), F.struct("id", "version")).alias("at")).select("node", "at.*")
     candidates = written(texts.join(
         examples, texts["id"].eqNullSafe(examples["id"]) & (texts["version"] == examples["version"]))
         .dropDuplicates(["node"])
-        .select("node", "signature", "text", F.octet_length("text").alias("size")), "candidates")
+        .select("node", "signature", "keys", "text", F.octet_length("text").alias("size")), "candidates")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         one, other = (candidates.select(*[F.col(c).alias(f"{c}_{side}") for c in ("node", "signature", "text")])
@@ -230,7 +232,7 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: in
               .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     found = placed.groupBy("band", "key", F.least("block", "other"), F.greatest("block", "other")).agg(
-        F.collect_list(F.struct("node", "component", "block", "signature", "text")).alias("nodes")
+        F.collect_list(F.struct("node", "component", "block", "signature", "keys", "text")).alias("nodes")
     ).select("band", "nodes").mapInArrow(_links_in_buckets(shingle_words, percent), "a long, b long")
     components = joined(found)
 

@@ -78,6 +78,19 @@ def test_comparing_whole_buckets_block_by_block_gives_the_same_groups(documents,
     assert found[87] == 0 and found[204] == 204
 
 
+def test_long_variants_are_linked_in_their_buckets(documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "LEADER_ROUNDS", 0)
+    rows, sets = [], {}
+    for i in range(0, 24, 2):
+        base = words(i, 40_000)
+        for own, text in ((i, base), (i + 1, base[:36_100] + words(i + 1, 3_900))):
+            rows.append((own, " ".join(text)))
+            sets[own] = set(zip(*(text[k:] for k in range(5))))
+    group = {b: min(a for a in sets if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])) for b in sets}
+    assert group == {i: i - i % 2 for i in sets}
+    assert {r.doc_id: r.component_id for r in mark_near_copies(documents(rows)).collect()} == group
+
+
 def test_rows_without_id_stay_unless_they_are_near_copies(documents):
     rows = [(None, " ".join(words(i, 50))) for i in range(4)]
     left = drop_near_copies(documents(rows + rows[:2] + [(7, rows[3][1] + " end"), (8, "")]))
