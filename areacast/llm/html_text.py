@@ -1,11 +1,13 @@
 """Main text of web pages by tag-path ratios.
 
-A page's text nodes are put together by their path from the root. Each path
-gets the average length of its texts and their density of punctuation. Both
-are smoothed over a section's neighbouring paths and multiplied, since
+All text nodes of a page are put together by their path from the root. Each
+path gets the average length of its texts and their density of punctuation.
+Both are smoothed over a section's neighbouring paths and multiplied, since
 articles have long texts with punctuation, and menus neither. The sections
-whose paths score above the threshold hold the main text. Elements that say
-themselves that they are something else (menus, forms, comments) never do.
+whose paths score above the threshold hold the main text. So do those whose
+texts are sentences, however long the paragraphs of other paths are. Elements
+that say themselves that they are something else (menus, forms, comments) never
+hold main text.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ NOT_CONTENT_NAME = re.compile(
 ENDS_ITSELF = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "td": "td", "th": "td", "tr": "tr", "option": "option"}
 #: Share of the best section's score at which a section is content.
 LEAST_SCORE = 0.2
+#: Score at which a section is content in any case: that of texts of 60 characters with one mark.
+SENTENCES = 60
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*>?)""", re.S)
 _NAMES = re.compile(r"""(?i)\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""")
@@ -109,20 +113,20 @@ def smoothed(values: Sequence[float]) -> list[float]:
 def main_text(page: str | None) -> str:
     """The blocks of the main text in page order, one a line; empty if there are none."""
     nodes = [node for node in text_nodes(page or "")]
-    paths: dict[tuple[int, str], list[int]] = {}
+    paths: dict[str, list[int]] = {}
+    paths_of: dict[int, dict[str, None]] = {}
     for _, element, text in nodes:
         size = len(text.strip())
         if size:
-            counts = paths.setdefault((element.section, element.path), [0, 0, 0])
+            counts = paths.setdefault(element.path, [0, 0, 0])
             counts[0] += 1
             counts[1] += size
             counts[2] += len(_PUNCTUATION.findall(text))
-    ratios: dict[int, list[tuple[float, float]]] = {}
-    for (section, _), (n, size, marks) in paths.items():
-        ratios.setdefault(section, []).append((size / n, (1 + marks) / n))
-    sections = {section: max(length * mark for length, mark in zip(*map(smoothed, zip(*own))))
-                for section, own in ratios.items()}
-    least = LEAST_SCORE * max(sections.values(), default=0)
+            paths_of.setdefault(element.section, {})[element.path] = None
+    ratios = {path: (size / n, (1 + marks) / n) for path, (n, size, marks) in paths.items()}
+    sections = {section: max(length * mark for length, mark in zip(*map(smoothed, zip(*map(ratios.get, own)))))
+                for section, own in paths_of.items()}
+    least = min(SENTENCES, LEAST_SCORE * max(sections.values(), default=0))
     blocks: dict[int, list[str]] = {}
     for block, element, text in nodes:
         if element.article or sections.get(element.section, 0) >= least:
