@@ -22,9 +22,10 @@ from areacast.llm.shared import read_table
 #: Key for reports and tests. Anyone with the key can undo the surrogates, so published data needs a secret one.
 OPEN_KEY = "areacast"
 
-#: Titles that come before a name, by the gender they tell.
-TITLES = {"male": ("Mr", "Herr", "Monsieur", "Señor", "Don", "Господин"),
-          "female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Doña", "Госпожа")}
+#: Titles that come before a name.
+TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Don", "Господин",
+          "Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Doña", "Госпожа",
+          "Dr", "Doctor", "Doktor", "Docteur", "Prof", "Professor", "Professorin", "Доктор", "Профессор")
 #: Given names by gender and script. A name of a list is replaced by another of it.
 GIVEN_NAMES = {
     ("male", "latin"): ("Adam", "Bruno", "Carlos", "David", "Emil", "Felix", "Hugo", "Jean", "John", "Karl", "Leon",
@@ -34,12 +35,21 @@ GIVEN_NAMES = {
     ("male", "cyrillic"): ("Антон", "Борис", "Виктор", "Иван", "Николай", "Павел", "Пётр", "Сергей"),
     ("female", "cyrillic"): ("Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Татьяна"),
 }
+_NAMES_WITH = {name: names for names in GIVEN_NAMES.values() for name in names}
+#: Given names that are also common words; alone and without a title they aren't taken for names.
+ALSO_WORDS = frozenset(("Clara", "Mark", "Rosa", "Вера"))
 #: Letters that stand for each other, by script.
 ALPHABETS = ("abcdefghijklmnopqrstuvwxyz", "àáâäçèéêëìíîïñòóôöùúûü", "абвгдежзийклмнопрстуфхцчшщъыьэюя",
              "αβγδεζηθικλμνξοπρστυφχψω", "0123456789")
 _PLACE = {letter: (alphabet, i) for alphabet in ALPHABETS for i, letter in enumerate(alphabet)}
 
-_WORD = r"[^\W\d_][^\W\d_'’-]*"
+_CAPITAL = f"[{''.join(c for c in map(chr, range(0x2000)) if c.isupper())}]"
+#: A capitalized word, without a possessive s.
+_WORD = rf"{_CAPITAL}[^\W\d_]*(?:['’](?!s\b)[^\W\d_]+)*"
+_GAP = "[ \xa0]"
+#: A part of a name, with initials and particles before it.
+_PART = (rf"(?:{_CAPITAL}\.{_GAP}?){{0,4}}(?:(?:von|van|der|den|zu|de|del|della|di|da|dos|du|la|le|bin|al){_GAP}){{0,3}}"
+         rf"(?:[dl]['’])?{_WORD}(?:-{_WORD})*")
 ENTITIES = re.compile(rf"""
     (?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
   | (?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{{32,}}|[0-9A-F]{{32,}})(?![0-9A-Za-z]))
@@ -48,7 +58,11 @@ ENTITIES = re.compile(rf"""
   | (?P<phone>(?<![\w.])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ ]?|\d{{2,4}}[ .-])\d{{3}}[ .-]?\d{{4}}(?!\w)
     | (?<!\w)\+\d{{1,3}}(?:[ .-]?\d{{2,4}}){{2,5}}(?!\w))
 """, re.X)
-NAMES = re.compile(rf"\b({'|'.join(t for titles in TITLES.values() for t in titles)})\b(\.?[ ])({_WORD}(?:[ ]{_WORD})?)")
+#: A name of up to three parts after titles, or one that starts with a listed given name.
+NAMES = re.compile(rf"(?<!\w)(?:(?:(?:{'|'.join(TITLES)})(?:\.{_GAP}?|{_GAP}))+|(?=(?:{'|'.join(_NAMES_WITH)})(?!\w)))"
+                   rf"({_PART}(?:{_GAP}{_PART}){{0,2}})")
+_CAPITALIZED = re.compile(rf"(?<!\w){_PART}(?:{_GAP}{_PART})*")
+_WORDS = re.compile(rf"(?<!\w){_WORD}(\.?)")
 _MAY_HOLD_ENTITY = re.compile(r"[0-9@]|[0-9a-fA-F]{32}")
 
 
@@ -124,17 +138,35 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
     return _same_form(text, key)
 
 
-def _named(match: re.Match, key: bytes) -> str:
-    title, gap, name = match.groups()
-    gender = "male" if title in TITLES["male"] else "female"
-    *given, family = name.split(" ")
-    for (own_gender, _), names in GIVEN_NAMES.items():
-        if given and own_gender == gender and given[0] in names:
-            given = [names[_permuted([names.index(given[0])], [len(names)], key)[0]]]
-            break
-    else:
-        given = [_same_form(word, key) for word in given]
-    return title + gap + " ".join([*given, _same_form(family, key)])
+def _other_name(word: str, key: bytes) -> str:
+    """What stands for a word of a name: a listed name for a listed one, else another word of the same form."""
+    names = _NAMES_WITH.get(word.capitalize())
+    if names:
+        other = names[_permuted([names.index(word.capitalize())], [len(names)], key)[0]]
+        return other.upper() if word.isupper() else other
+    other = _same_form(word, key)
+    while other.capitalize() in _NAMES_WITH:
+        other = _same_form(other, key)
+    return other
+
+
+def replace_names(text: str, key: bytes) -> tuple[str, int]:
+    """The text with surrogates for the names found in it, wherever their words are mentioned, and the number of mentions."""
+    known = {word[0].rstrip(".").lower() for name in NAMES.finditer(text) if name[0] not in ALSO_WORDS
+             for word in _WORDS.finditer(name[1])}
+    known = {word for word in known if len(word) > 1} - {title.lower() for title in TITLES}
+    mentions = 0
+
+    def replaced(run: re.Match) -> str:
+        nonlocal mentions
+        words = [word[0].rstrip(".") for word in _WORDS.finditer(run[0])]
+        if not any(word.lower() in known for word in words):
+            return run[0]
+        mentions += 1
+        return _WORDS.sub(lambda match: _other_name(word, key) + match[1] if (word := match[0].rstrip(".")).lower() in known
+                          or len(word) == 1 and match[1] else match[0], run[0])
+
+    return (_CAPITALIZED.sub(replaced, text) if known else text), mentions
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, dict[str, int]]:
@@ -142,21 +174,24 @@ def replace_entities(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     found: dict[str, int] = {}
 
     def replaced(match: re.Match) -> str:
-        kind = match.lastgroup or "name"
-        if kind == "name" and not match[3][0].isupper():
-            return match[0]
+        kind = match.lastgroup
         found[kind] = found.get(kind, 0) + 1
-        return _named(match, key) if kind == "name" else surrogate(kind, match[0], key)
+        return surrogate(kind, match[0], key)
 
     if _MAY_HOLD_ENTITY.search(text):
         text = ENTITIES.sub(replaced, text)
-    return NAMES.sub(replaced, text), found
+    text, mentions = replace_names(text, key)
+    return text, found | ({"name": mentions} if mentions else {})
 
 
 def replace_private(docs: DataFrame, text_col: str = "text", key: str = OPEN_KEY) -> DataFrame:
-    """Replace e-mail and IP addresses, phone and account numbers, secrets and titled names in a text column.
+    """Replace e-mail and IP addresses, phone and account numbers, secrets and names in a text column.
+
+    A name is found after a title or by a listed given name. Each capitalized
+    word of it is then replaced in the whole text, also where it stands alone.
+    Names that have neither a title nor a listed given name anywhere in the text stay.
 
-    Surrogates keep type, format, case and script, and names their gender.
+    Surrogates keep type, format, case and script, and listed given names their gender.
     Equal entities get equal surrogates in every row, whatever their case;
     entities that differ get surrogates that differ. Adds ``entities``, the number replaced
     of each kind; a column of this name is replaced. All other columns and texts

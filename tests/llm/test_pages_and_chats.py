@@ -79,6 +79,23 @@ def test_private_data_goes_and_the_rest_stays(documents, odd_rows):
     assert sorted((r.text or "") for r in rows) == sorted((text or "") for _, text in odd_rows)
 
 
+def test_names_go_wherever_they_are_mentioned():
+    # Made-up people.
+    text, found = replace_entities("Mrs Maria Weber came. Weber said: Weber's car, WEBER. The weber bird, and Maria.", b"key")
+    given, family = text.split()[1:3]
+    assert text == (f"Mrs {given} {family} came. {family} said: {family}'s car, {family.upper()}. "
+                    f"The weber bird, and {given}.")
+    assert given != "Maria" and family != "Weber" and found == {"name": 5}
+    for text, names in {"Yesterday Dr. Okoro met Prof. Dr. J. Lindt-Hahn. Hahn left.": ("Okoro", "Lindt", "Hahn", "J."),
+                        "It was Peter van der Molen. Then Molen left.": ("Peter", "Molen"),
+                        "Mr Roe came; later Roe left.": ("Roe",)}.items():
+        other = replace_entities(text, b"key")[0]
+        assert not any(name in other for name in names)
+        assert [w for w in other.split() if w.islower()] == [w for w in text.split() if w.islower()]
+    for text in ("Mark the date.", "Mr and Mrs", "I saw The Times."):
+        assert replace_entities(text, b"key") == (text, {})
+
+
 def test_quality_rules_learn_what_labels_show(documents, odd_rows, spark):
     good = [(i, " ".join(f"plain{i * k % 97}" for k in range(30 + i % 9))) for i in range(100, 400)]
     bad = [(i, " ".join(f"loud{i * k % 97}###" for k in range(30 + i % 9))) for i in range(400, 600)]
