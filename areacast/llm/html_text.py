@@ -7,7 +7,8 @@ articles have long texts with punctuation, and menus neither. The sections
 whose paths score above the threshold hold the main text. So do those whose
 texts are sentences, however long the paragraphs of other paths are. Elements
 that say themselves that they are something else (menus, forms, comments) never
-hold main text.
+hold main text. All other text inside an article or main element is main text
+whatever its score, since the page itself says so.
 """
 
 from __future__ import annotations
