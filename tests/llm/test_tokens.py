@@ -9,7 +9,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
-from areacast.llm.byte_bpe import SPLIT_PATTERN, byte_pairs, decode_ids, encode_text, ranks_file
+from areacast.llm.byte_bpe import SPLIT_PATTERN, byte_pairs, decode_ids, encode_and_decode, encode_text, ranks_file
 from areacast.llm.packing import pack_documents, plan_sequences, text_ids
 
 PARTS = ["a", "the", "ing", " ", "  ", "\n", "12", "é", "ß", "日本", "'s", "!", "...", "\x1c", "\xa0", "😀", "====", "<|endoftext|>", "İ"]
@@ -32,8 +32,10 @@ def test_tree_encoding_equals_direct_encoding():
 
 def test_encoding_and_decoding_columns(documents, odd_rows):
     docs = documents(odd_rows).withColumn("ids", encode_text("text"))
-    rows = docs.withColumn("again", decode_ids("ids")).collect()
+    rows = docs.withColumn("again", decode_ids("ids")).withColumn("both", encode_and_decode("text")).collect()
     assert len(rows) == len(odd_rows) and all(bytes(r.again).decode() == (r.text or "") for r in rows)
+    assert all(r.both.ids == r.ids and r.both.decoded == r.again for r in rows)
+    assert documents([]).select(encode_and_decode("text")).count() == 0
 
 
 def test_word_ids_equal_the_tokenizers():
