@@ -4,17 +4,19 @@ A backfill takes everything dated at or after ``as_of - days`` (no upper
 bound); a daily run takes ``[as_of - 24 h, as_of)``. Both take the whole
 window, with no sort. A feed that hands out so many records at most can be
 imitated with ``limit``: it keeps the newest ones by ``date``, ties broken by
-the smaller id (as text) and then the smaller delivery position.
+the smaller id (as text) and then the smaller delivery position. They are found
+by counting, so only rows of the very last timestamp that fits are ever ranked.
 
 The window predicate is on the parsed timestamp, so text that does not parse
-is never extracted.
+is never extracted. Both accepted forms start with the day, so a range on the
+text itself comes first: the scan can skip files by it.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from areacast.functions.parsing import parse_timestamp
@@ -40,23 +42,49 @@ def _ts_literal(value: datetime):
     return F.lit(value).cast("timestamp_ntz")
 
 
-def newest_first(df: DataFrame, ts: str, limit: int | None) -> DataFrame:
-    """The ``limit`` rows with the newest ``ts``; all rows when ``limit`` is None."""
+def _cutoff(counts: DataFrame, group: list[str], unit: str) -> DataFrame:
+    """Per group, the newest ``unit`` whose rows no longer all fit into ``room``, with the room left for them.
+
+    ``counts`` has a row per group and unit; a group in which everything fits has no row in the result.
+    """
+    newer = Window.partitionBy(*group).orderBy(F.desc(unit)).rowsBetween(Window.unboundedPreceding, -1)
+    taken = counts.withColumn("_taken", F.coalesce(F.sum("count").over(newer), F.lit(0)))
+    return taken.where((F.col("_taken") <= F.col("_room")) & (F.col("_taken") + F.col("count") > F.col("_room"))).select(
+        *group, unit, (F.col("_room") - F.col("_taken")).alias("_room"))
+
+
+def newest_rows(df: DataFrame, ts: str, limit: int | None, by: str = "batch") -> DataFrame:
+    """For each value of ``by``, the ``limit`` rows with the newest ``ts``; all rows when ``limit`` is None.
+
+    Rows are counted by day, and on the day that no longer fits by timestamp.
+    Newer rows pass; only those at the last timestamp are ranked, by id and
+    delivery position.
+    """
     if limit is None:
         return df
-    return df.orderBy(F.col(ts).desc(), F.col("id").asc(), F.col("_seq").asc()).limit(limit)
+    rows = df.withColumns({"_group": F.coalesce(F.col(by), F.lit("")), "_day": F.to_date(ts)})
+    days = rows.groupBy("_group", "_day").count().withColumn("_room", F.lit(limit))
+    # One row per group, so small enough to send to every task.
+    last_day = F.broadcast(_cutoff(days, ["_group"], "_day"))
+    times = rows.join(last_day, ["_group", "_day"]).groupBy("_group", "_room", ts).count()
+    last = F.broadcast(_cutoff(times, ["_group"], ts).select("_group", F.col(ts).alias("_last"), F.col("_room").alias("_left")))
+    judged = rows.join(last, "_group", "left")
+    newer = judged.where(F.col("_last").isNull() | (F.col(ts) > F.col("_last")))
+    rank = F.row_number().over(Window.partitionBy("_group").orderBy("id", "_seq"))
+    tied = judged.where(F.col(ts) == F.col("_last")).withColumn("_rank", rank).where(F.col("_rank") <= F.col("_left"))
+    return newer.select(*df.columns).unionByName(tied.select(*df.columns))
 
 
 def time_window(feed: DataFrame, lower: datetime, upper: datetime | None,
                 limit: int | None) -> DataFrame:
-    """Landed rows whose parsed ``date`` lies in ``[lower, upper)``, newest
-    ``limit`` first; the columns are returned unchanged."""
-    ts = parse_timestamp(F.col("date").cast("string"))
-    cond = ts >= _ts_literal(lower)
+    """Landed rows whose parsed ``date`` lies in ``[lower, upper)``, the newest
+    ``limit`` of each batch; the columns are returned unchanged."""
+    text = F.col("date").cast("string")
+    ts = parse_timestamp(text)
+    cond = (text >= lower.date().isoformat()) & (ts >= _ts_literal(lower))
     if upper is not None:
-        cond = cond & (ts < _ts_literal(upper))
-    picked = feed.withColumn("_ts", ts).where(cond)
-    return newest_first(picked, "_ts", limit).drop("_ts")
+        cond = cond & (text < (upper.date() + timedelta(days=1)).isoformat()) & (ts < _ts_literal(upper))
+    return newest_rows(feed.where(cond).withColumn("_ts", ts), "_ts", limit).drop("_ts")
 
 
 def backfill_window(feed: DataFrame, as_of: datetime | str = "2024-05-31 06:00:00",

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from areacast.functions.rounding import rate_4dp
-from areacast.schemas import AREA
+from areacast.schemas import AREA, TALLY_COLUMNS
 
 
 def incident_day(ts: Column) -> Column:
@@ -35,23 +35,34 @@ def daily_counts(incidents: DataFrame) -> DataFrame:
             .groupBy("date", AREA).agg(F.count(F.lit(1)).alias("crime_count")))
 
 
-def _rate_aggs() -> list[Column]:
-    # A NULL flag counts as false: count_if skips it, the total does not.
-    return [F.count(F.lit(1)).alias("_n"),
-            F.count_if(F.col("arrest")).alias("_arrests"),
-            F.count_if(F.col("domestic")).alias("_domestic")]
+def daily_tallies(incidents: DataFrame) -> DataFrame:
+    """Incidents, arrests and domestic incidents per (day, area).
+
+    Tallies of different incidents add up (:func:`merged_tallies`). A NULL
+    flag counts as false; rows with a NULL key are skipped.
+    """
+    return _keyed(incidents).groupBy("date", AREA).agg(
+        F.count(F.lit(1)).alias("incidents"), F.count_if(F.col("arrest")).alias("arrests"),
+        F.count_if(F.col("domestic")).alias("domestics"))
+
+
+def merged_tallies(tallies: DataFrame) -> DataFrame:
+    """One row per (day, area) from any number of tallies; days left without incidents have none."""
+    return tallies.groupBy("date", AREA).agg(*[F.sum(c).alias(c) for c in TALLY_COLUMNS[2:]]).where(
+        "incidents != 0 OR arrests != 0 OR domestics != 0")
 
 
-def _rates() -> list[Column]:
-    return [rate_4dp(F.col("_arrests"), F.col("_n")).alias("arrest_rate"),
-            rate_4dp(F.col("_domestic"), F.col("_n")).alias("domestic_rate")]
+def panel_from_tallies(tallies: DataFrame) -> DataFrame:
+    """The panel of the incidents behind ``tallies`` (one row per day and area)."""
+    return tallies.select("date", AREA, F.col("incidents").alias("crime_count"),
+                          rate_4dp(F.col("arrests"), F.col("incidents")).alias("arrest_rate"),
+                          rate_4dp(F.col("domestics"), F.col("incidents")).alias("domestic_rate"))
 
 
 def daily_rates(incidents: DataFrame) -> DataFrame:
     """Share of the day's incidents with an arrest and that were domestic,
     per (day, area), rounded half up to 4 places from the exact fraction."""
-    return (_keyed(incidents).groupBy("date", AREA).agg(*_rate_aggs())
-            .select("date", AREA, *_rates()))
+    return panel_from_incidents(incidents).drop("crime_count")
 
 
 def panel_from_incidents(incidents: DataFrame) -> DataFrame:
@@ -60,8 +71,7 @@ def panel_from_incidents(incidents: DataFrame) -> DataFrame:
     Equivalent to joining :func:`daily_counts` with :func:`daily_rates` of the
     same incidents, without the second aggregation and the join.
     """
-    return (_keyed(incidents).groupBy("date", AREA).agg(*_rate_aggs())
-            .select("date", AREA, F.col("_n").alias("crime_count"), *_rates()))
+    return panel_from_tallies(daily_tallies(incidents))
 
 
 def panel_from_daily(daily: DataFrame, incidents: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ a logic change, or the first load of a new deployment), the same tables
 follow from one distributed plan:
 
 - every run's window and cleaning are computed for all runs at once (the
-  windows with a per-batch top-k that Spark limits per partition before the
-  shuffle, the cleaning with the grouped first-delivery rule per batch);
+  windows' newest rows found by counting per batch, the cleaning with the grouped first-delivery rule per batch);
 - a run key orders the runs (the backfill first, then daily batches by
   name), and "first write wins" becomes a grouped minimum by run key: per id
   for the store, per (day, area) for the daily table;
@@ -21,13 +20,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from areacast.functions.parsing import parse_timestamp
 from areacast.operators.cleaning import coerce_types, drop_incomplete, drop_location, first_delivered
 from areacast.operators.extract import (
-    BACKFILL_DAYS, INCREMENTAL_HOURS, RUN_HOUR, backfill_window)
+    BACKFILL_DAYS, INCREMENTAL_HOURS, RUN_HOUR, backfill_window, newest_rows)
 from areacast.operators.loading import absent_rows, touched_days
 from areacast.operators.panel import daily_counts
 from areacast.plans.audit import AuditLog
@@ -48,11 +47,7 @@ def daily_windows(feed: DataFrame, hours: int = INCREMENTAL_HOURS,
     ts = parse_timestamp(F.col("date").cast("string"))
     picked = daily.withColumn("_ts", ts).where(
         (F.col("_ts") >= run - F.make_dt_interval(F.lit(0), F.lit(hours))) & (F.col("_ts") < run))
-    if limit is not None:
-        w = Window.partitionBy("batch").orderBy(F.col("_ts").desc(), "id", "_seq")
-        picked = picked.withColumn("_rk", F.row_number().over(w)).where(
-            F.col("_rk") <= limit).drop("_rk")
-    return picked.drop("_ts")
+    return newest_rows(picked, "_ts", limit).drop("_ts")
 
 
 def clean_per_batch(bronze: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ Each run has four audited stages over one batch name:
 1. extract: take the run's time window from the landed feed and write it as
    the bronze batch (replacing an earlier write of that batch);
 2. transform: clean the bronze batch into the silver batch; an empty batch
-   succeeds and writes no silver;
+   succeeds and writes no silver. The loads skip a silver batch that was made
+   from an earlier bronze write than the one there is now;
 3. load_raw_crimes: append the silver rows whose id is not stored yet;
 4. load_daily_crimes: update the daily table from the silver rows, either
    inserting only keys the table lacks (``insert``, first write wins) or
@@ -19,10 +20,12 @@ insert-if-absent or day replacements, all idempotent.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from areacast.operators.cleaning import clean_batch
 from areacast.operators.extract import (
@@ -31,8 +34,8 @@ from areacast.operators.loading import (
     new_daily_rows, new_incidents, recount_days, touched_days)
 from areacast.plans.audit import AuditLog, StageHook, run_stage
 from areacast.plans.lake import Lake
-from areacast.schemas import BRONZE_SCHEMA, INCIDENT_SCHEMA
-from areacast.sources.batches import batch_exists, read_batch, write_batch
+from areacast.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA
+from areacast.sources.batches import GENERATION, batch_exists, read_batch, write_batch
 
 BACKFILL_BATCH = "initial"
 BACKFILL_AS_OF = datetime(2024, 5, 31, 6, 0, 0)
@@ -50,26 +53,44 @@ def _counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
 
 
 def extract_stage(lake: Lake, window: DataFrame, batch: str) -> tuple[int, int, None]:
-    counted, obs = _counted(window, "extract")
+    counted, obs = _counted(window.withColumn(GENERATION.name, F.lit(uuid.uuid4().hex)), "extract")
     write_batch(counted, lake.bronze, batch)
     return int(obs.get["rows"]), 0, None
 
 
+def _landed(spark: SparkSession, lake: Lake, batch: str) -> tuple[DataFrame, Row | None]:
+    """The bronze batch, and the write that made it: None if it is empty."""
+    bronze = read_batch(spark, lake.bronze, batch, StructType(BRONZE_SCHEMA.fields + [GENERATION]))
+    return bronze.select(*BRONZE_COLUMNS), bronze.select(GENERATION.name).first()
+
+
 def transform_stage(spark: SparkSession, lake: Lake, batch: str) -> tuple[int, int, str | None]:
-    bronze = read_batch(spark, lake.bronze, batch, BRONZE_SCHEMA)
-    if bronze.isEmpty():
+    bronze, generation = _landed(spark, lake, batch)
+    if generation is None:
         return 0, 0, "empty batch, nothing to clean"
-    counted, obs = _counted(clean_batch(bronze), "transform")
+    cleaned = clean_batch(bronze).withColumn(GENERATION.name, F.lit(generation[0]).cast("string"))
+    counted, obs = _counted(cleaned, "transform")
     write_batch(counted, lake.silver, batch)
     n = int(obs.get["rows"])
     return n, n, None
 
 
+def current_silver(spark: SparkSession, lake: Lake, batch: str) -> DataFrame | None:
+    """The silver batch, or None if there is none or the bronze batch was written anew since."""
+    silver = read_batch(spark, lake.silver, batch, StructType(INCIDENT_SCHEMA.fields + [GENERATION]))
+    made_from = silver.select(GENERATION.name).first()
+    if made_from is None and not batch_exists(spark, lake.silver, batch):
+        return None
+    if made_from is not None and made_from != _landed(spark, lake, batch)[1]:
+        return None
+    return silver.select(*INCIDENT_COLUMNS)
+
+
 def load_incidents_stage(spark: SparkSession, lake: Lake, batch: str) -> tuple[int, int, str | None]:
-    if not batch_exists(spark, lake.silver, batch):
+    silver = current_silver(spark, lake, batch)
+    if silver is None:
         return 0, 0, "File not found, skipped"
-    silver = read_batch(spark, lake.silver, batch, INCIDENT_SCHEMA).drop("batch")
-    lake.append_store(new_incidents(lake.read_store(spark), silver))
+    lake.append_store(new_incidents(lake.known_ids(spark, silver), silver))
     offered = silver.count()
     return offered, offered, None
 
@@ -78,9 +99,9 @@ def load_daily_stage(spark: SparkSession, lake: Lake, batch: str,
                      mode: str) -> tuple[int, int, str | None]:
     if mode not in DAILY_MODES:
         raise ValueError(f"daily mode must be one of {DAILY_MODES}")
-    if not batch_exists(spark, lake.silver, batch):
+    silver = current_silver(spark, lake, batch)
+    if silver is None:
         return 0, 0, "File not found, skipped"
-    silver = read_batch(spark, lake.silver, batch, INCIDENT_SCHEMA).drop("batch")
     if mode == "insert":
         lake.append_daily(new_daily_rows(lake.read_daily(spark), silver))
     else:

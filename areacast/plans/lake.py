@@ -2,40 +2,77 @@
 
 ::
 
-    <root>/bronze/batch=<name>/    landed feed rows, as delivered
-    <root>/silver/batch=<name>/    cleaned rows of that batch
-    <root>/store/year_month=<m>/   the incident store, one row per id
-    <root>/daily/year_month=<m>/   stored daily counts per area
-    <root>/audit/                  one row per stage attempt
-    <root>/models/<name>/          saved models
-    <root>/checkpoints/<name>/     streaming progress
-
-Both tables are partitioned by month of occurrence: rebuilding a day's counts
-reads only that month of the store, and a recompute rewrites only the months
-holding the days it touches. (Day partitions would replace days directly, but
+    <root>/bronze/batch=<name>/     landed feed rows, as delivered
+    <root>/silver/batch=<name>/     cleaned rows of that batch
+    <root>/store/year_month=<m>/    the incident store, one row per id
+    <root>/keys/id_block=<b>/       the ids in the store
+    <root>/tallies/year_month=<m>/  partial daily counts of the store's rows
+    <root>/daily/year_month=<m>/    stored daily counts per area
+    <root>/commits/                 one small record per load
+    <root>/audit/                   one row per stage attempt
+    <root>/models/<name>/           saved models
+    <root>/checkpoints/<name>/      streaming progress
+
+Files of the store, its keys and tallies, and of the daily table never change.
+Every row carries the number of the load that wrote it (its start in
+nanoseconds, so numbers rise), and a load counts only once its record is in
+``commits``. So its rows appear in all tables at once, readers never see half a
+load, and one that stopped halfway leaves nothing. A load that rewrites a month
+writes its rows anew and names the month in its record; rows of earlier loads
+no longer count there. Loads run one at a time.
+
+Tables are partitioned by month of occurrence: rebuilding a day's counts reads
+only that month of the store. (Day partitions would replace days directly, but
 a table of hundreds of tiny day folders costs a parallel listing job on every
-read.)
+read.) Feed ids rise with time, so the ids of a daily run lie in a few blocks,
+and only those are read to find which are known.
 """
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from areacast.operators.loading import latest_winners
-from areacast.schemas import DAILY_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA
-from areacast.session import new_run_folder
+from areacast.operators.panel import daily_tallies, merged_tallies
+from areacast.schemas import DAILY_COLUMNS, DAILY_SCHEMA, INCIDENT_COLUMNS, INCIDENT_SCHEMA, TALLY_COLUMNS, TALLY_SCHEMA
+from areacast.session import checkpointed, new_run_folder
 
-STORE_SCHEMA = T.StructType(INCIDENT_SCHEMA.fields + [T.StructField("year_month", T.StringType())])
-DAILY_FILE_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [T.StructField("year_month", T.StringType())])
+#: Ids in one block of the store's keys.
+KEY_BLOCK = 100_000
 
+_LOAD = T.StructField("load", T.LongType())
+_MONTH = T.StructField("year_month", T.StringType())
+STORE_SCHEMA = T.StructType(INCIDENT_SCHEMA.fields + [_LOAD, _MONTH])
+DAILY_FILE_SCHEMA = T.StructType(DAILY_SCHEMA.fields + [_LOAD, _MONTH])
+TALLY_FILE_SCHEMA = T.StructType(TALLY_SCHEMA.fields + [_LOAD, _MONTH])
+KEY_SCHEMA = T.StructType([T.StructField("id", T.StringType()), _LOAD, T.StructField("id_block", T.LongType())])
+COMMIT_SCHEMA = "load long, store_months array<string>, daily_months array<string>"
 
-def _missing(err: AnalysisException) -> bool:
-    return "PATH_NOT_FOUND" in str(err.getCondition() or err)
+
+def read_if_written(spark: SparkSession, schema: T.StructType | str, path: str, form: str = "parquet") -> DataFrame:
+    """The files below ``path``; no rows if nothing was ever written there."""
+    try:
+        return spark.read.schema(schema).format(form).load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err.getCondition() or err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _month() -> Column:
+    return F.date_format("date", "yyyy-MM")
+
+
+def _id_block() -> Column:
+    """Ids that aren't numbers share the block -1."""
+    return F.coalesce(F.floor(F.col("id").try_cast("long") / KEY_BLOCK), F.lit(-1))
 
 
 @dataclass(frozen=True)
@@ -76,90 +113,113 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    # -- commits ----------------------------------------------------------
+    def _commits(self, spark: SparkSession) -> list:
+        """The records of all loads, oldest first; one small row each."""
+        commits = read_if_written(spark, COMMIT_SCHEMA, self.path("commits"), "json").collect()
+        return sorted(commits, key=lambda commit: commit["load"])
+
+    def commit(self, spark: SparkSession, load: int, store_months: list[str] = (), daily_months: list[str] = ()) -> None:
+        """Make the rows of ``load`` count, and those of earlier loads no longer in the months it rewrote."""
+        def months(names: list[str]) -> Column:
+            return F.array(*map(F.lit, names)).cast("array<string>")
+        spark.range(1, numPartitions=1).select(
+            F.lit(load).alias("load"), months(store_months).alias("store_months"), months(daily_months).alias("daily_months")
+        ).write.mode("append").json(self.path("commits"))
+
+    def _read(self, spark: SparkSession, table: str, schema: T.StructType, rewritten: str | None = None) -> DataFrame:
+        """The rows of ``table`` that count; ``rewritten`` names the records' list of its rewritten months."""
+        commits = self._commits(spark)
+        if not commits:
+            return spark.createDataFrame([], schema)
+        counts = F.col("load").isin([c["load"] for c in commits])
+        latest = {month: i for i, c in enumerate(commits) for month in (c[rewritten] if rewritten else None) or ()}
+        for month, i in latest.items():
+            counts &= (F.col("year_month") != month) | F.col("load").isin([c["load"] for c in commits[i:]])
+        return read_if_written(spark, schema, self.path(table)).where(counts)
+
+    def _append(self, rows: DataFrame, table: str, load: int) -> None:
+        name, value = ("id_block", _id_block()) if table == "keys" else ("year_month", _month())
+        (rows.withColumns({"load": F.lit(load).cast("long"), name: value})
+         .write.mode("append").partitionBy(name).parquet(self.path(table)))
+
     # -- incident store -------------------------------------------------
     def read_store(self, spark: SparkSession) -> DataFrame:
         """The incident store in store column order (empty if never written)."""
-        try:
-            df = spark.read.schema(STORE_SCHEMA).parquet(self.store)
-        except AnalysisException as err:
-            if not _missing(err):
-                raise
-            df = spark.createDataFrame([], STORE_SCHEMA)
-        return df.select(*INCIDENT_COLUMNS)
+        return self._read(spark, "store", STORE_SCHEMA, "store_months").select(*INCIDENT_COLUMNS)
 
     def read_store_months(self, spark: SparkSession, months: list[str]) -> DataFrame:
         """The store rows of the given ``yyyy-MM`` months; other month folders
         are pruned and never read."""
-        try:
-            df = spark.read.schema(STORE_SCHEMA).parquet(self.store)
-        except AnalysisException as err:
-            if not _missing(err):
-                raise
-            df = spark.createDataFrame([], STORE_SCHEMA)
-        return df.where(F.col("year_month").isin(months)).select(*INCIDENT_COLUMNS)
+        store = self._read(spark, "store", STORE_SCHEMA, "store_months")
+        return store.where(F.col("year_month").isin(months)).select(*INCIDENT_COLUMNS)
+
+    def read_tallies(self, spark: SparkSession) -> DataFrame:
+        """The store's incidents, arrests and domestic incidents per day and area, added up from its loads."""
+        return merged_tallies(self._read(spark, "tallies", TALLY_FILE_SCHEMA))
+
+    def known_ids(self, spark: SparkSession, incoming: DataFrame) -> DataFrame:
+        """The stored ids in the blocks that the ids of ``incoming`` lie in; other blocks are never read."""
+        blocks = [row[0] for row in incoming.select(_id_block()).distinct().collect()]  # few, as ids rise with time
+        return self._read(spark, "keys", KEY_SCHEMA).where(F.col("id_block").isin(blocks)).select("id")
 
     def append_store(self, rows: DataFrame) -> None:
-        (rows.select(*INCIDENT_COLUMNS)
-         .withColumn("year_month", F.date_format("date", "yyyy-MM"))
-         .write.mode("append").partitionBy("year_month").parquet(self.store))
+        """Load new incidents, whose ids the store must lack. No rows, no load."""
+        self._load_incidents(rows.select(*INCIDENT_COLUMNS))
 
     def init_store(self, incidents: DataFrame) -> None:
-        """Replace the store with ``incidents`` (one row per id)."""
-        (incidents.select(*INCIDENT_COLUMNS)
-         .withColumn("year_month", F.date_format("date", "yyyy-MM"))
-         .write.mode("overwrite").partitionBy("year_month").parquet(self.store))
+        """The first rows of a new store (one row per id)."""
+        self.append_store(incidents)
+
+    def _load_incidents(self, new: DataFrame, kept: DataFrame | None = None, gone: DataFrame | None = None,
+                        months: list[str] = ()) -> None:
+        """Write ``new`` incidents and the ``kept`` ones of rewritten ``months``; ``gone`` are replaced by new ones."""
+        spark, load = new.sparkSession, time.time_ns()
+        new = new.persist()
+        try:
+            if new.isEmpty():
+                return
+            rows = new if kept is None else kept.unionByName(new)
+            tallies, ids = daily_tallies(new), new.select("id")
+            if gone is not None:
+                less = daily_tallies(gone).select("date", "community_area", *[(-F.col(c)).alias(c) for c in TALLY_COLUMNS[2:]])
+                tallies, ids = merged_tallies(tallies.unionByName(less)), ids.join(gone, "id", "left_anti")
+            with ThreadPoolExecutor() as pool:  # small loads spend their time on overheads, which these jobs share
+                list(pool.map(lambda part: self._append(*part, load), [(rows, "store"), (tallies, "tallies"), (ids, "keys")]))
+            self.commit(spark, load, store_months=months)
+        finally:
+            new.unpersist()
 
     def upsert_latest(self, spark: SparkSession, cleaned: DataFrame) -> None:
         """Merge ``cleaned`` into the store, the latest ``updated_on`` winning.
 
-        Only the months holding a replaced row are rewritten (their new
-        content is checkpointed first, since a partition cannot be overwritten
-        while it is read); winners for other months are appended.
+        Only the months holding a replaced row are rewritten; winners for
+        other months are added to them.
         """
-        store = spark.read.schema(STORE_SCHEMA).parquet(self.store)
-        winners = latest_winners(store.select(*INCIDENT_COLUMNS), cleaned).withColumn(
-            "year_month", F.date_format("date", "yyyy-MM")).checkpoint()
-        replaced = winners.where(F.col("_stored")).select("id")
-        months = store.join(replaced, "id", "left_semi").select("year_month").distinct()
-        months = [r[0] for r in months.collect()]  # bounded by the calendar
-        fresh = winners.drop("_stored")
-        if months:
-            kept = (store.where(F.col("year_month").isin(months))
-                    .join(replaced, "id", "left_anti"))
-            content = kept.unionByName(fresh.where(F.col("year_month").isin(months))).checkpoint()
-            (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("year_month").parquet(self.store))
-            left = {r[0] for r in content.select("year_month").distinct().collect()}
-            for month in set(months) - left:  # all its rows moved to other months
-                content.limit(0).drop("year_month").write.mode("overwrite").parquet(
-                    f"{self.store}/year_month={month}")
-        fresh.where(~F.col("year_month").isin(months) if months else F.lit(True)).write.mode(
-            "append").partitionBy("year_month").parquet(self.store)
+        store = self._read(spark, "store", STORE_SCHEMA, "store_months")
+        winners = checkpointed(latest_winners(store.select(*INCIDENT_COLUMNS), cleaned))
+        replaced = winners.where("_stored").select("id")
+        gone = checkpointed(store.join(replaced, "id", "left_semi"))
+        months = [r[0] for r in gone.select("year_month").distinct().collect()]  # bounded by the calendar
+        kept = store.where(F.col("year_month").isin(months)).join(replaced, "id", "left_anti").select(*INCIDENT_COLUMNS)
+        self._load_incidents(winners.drop("_stored"), kept, gone, months)
 
     # -- daily table ----------------------------------------------------
     def read_daily(self, spark: SparkSession) -> DataFrame:
-        try:
-            df = spark.read.schema(DAILY_FILE_SCHEMA).parquet(self.daily)
-        except AnalysisException as err:
-            if not _missing(err):
-                raise
-            df = spark.createDataFrame([], DAILY_FILE_SCHEMA)
-        return df.select("date", "community_area", "crime_count")
+        return self._read(spark, "daily", DAILY_FILE_SCHEMA, "daily_months").select(*DAILY_COLUMNS)
+
+    def _load_daily(self, rows: DataFrame, months: list[str] = ()) -> None:
+        load = time.time_ns()
+        self._append(rows.select(*DAILY_COLUMNS), "daily", load)
+        self.commit(rows.sparkSession, load, daily_months=months)
 
     def append_daily(self, rows: DataFrame) -> None:
-        (rows.select("date", "community_area", "crime_count")
-         .withColumn("year_month", F.date_format("date", "yyyy-MM"))
-         .write.mode("append").partitionBy("year_month").parquet(self.daily))
+        """Add counts of days and areas that the daily table lacks."""
+        self._load_daily(rows)
 
     def replace_daily_days(self, spark: SparkSession, rows: DataFrame, days: list) -> None:
         """Replace the stored rows of ``days`` with ``rows``; every other day
-        keeps its rows. Only the months holding ``days`` are rewritten: their
-        new content is checkpointed first, because a partition cannot be
-        overwritten while it is being read."""
+        keeps its rows. Only the months holding ``days`` are rewritten."""
         months = sorted({d.strftime("%Y-%m") for d in days})
-        current = self.read_daily(spark).where(F.date_format("date", "yyyy-MM").isin(months))
-        kept = current.where(~F.col("date").isin(days))
-        content = kept.unionByName(rows.select("date", "community_area", "crime_count"))
-        content = content.withColumn("year_month", F.date_format("date", "yyyy-MM")).checkpoint()
-        (content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year_month").parquet(self.daily))
+        current = self.read_daily(spark).where(_month().isin(months))
+        self._load_daily(current.where(~F.col("date").isin(days)).unionByName(rows.select(*DAILY_COLUMNS)), months)

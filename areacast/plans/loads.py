@@ -231,6 +231,13 @@ def area_panel_from_loaded_counts(spark: SparkSession, tables_dir: str) -> DataF
     return panel.panel_from_daily(lake.read_daily(spark), lake.read_store(spark))
 
 
+def area_panel_from_tallies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The panel of all incidents in the store after every run, added up from
+    the small tallies that each load leaves, without reading an incident."""
+    lake = rebuilt_lake(spark, tables_dir)
+    return panel.panel_from_tallies(lake.read_tallies(spark))
+
+
 def daily_count_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored daily counts that disagree with the incidents actually loaded."""
     lake = rebuilt_lake(spark, tables_dir)
@@ -316,6 +323,8 @@ FROM ({sql.replay_daily_insert()}) d
 LEFT JOIN ({sql.panel('(' + sql.replay_store() + ')')}) r
   ON d.date = r.date AND d.community_area = r.community_area"""
 
+AREA_PANEL_FROM_TALLIES_SQL = sql.panel(f"({sql.replay_store()})")
+
 DAILY_COUNT_RECONCILIATION_SQL = f"""SELECT coalesce(s.date, a.date) AS date,
   coalesce(s.community_area, a.community_area) AS community_area,
   s.crime_count AS stored_count, a.crime_count AS actual_count,

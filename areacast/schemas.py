@@ -84,6 +84,16 @@ DAILY_SCHEMA = T.StructType([
 ])
 DAILY_COLUMNS = [f.name for f in DAILY_SCHEMA.fields]
 
+# Counts that add up: those of two loads make those of both together.
+TALLY_SCHEMA = T.StructType([
+    T.StructField("date", T.DateType()),
+    T.StructField("community_area", T.LongType()),
+    T.StructField("incidents", T.LongType()),
+    T.StructField("arrests", T.LongType()),
+    T.StructField("domestics", T.LongType()),
+])
+TALLY_COLUMNS = [f.name for f in TALLY_SCHEMA.fields]
+
 PANEL_COLUMNS = DAILY_COLUMNS + ["arrest_rate", "domestic_rate"]
 
 CALENDAR_FEATURES = ["day_of_week", "month", "day", "quarter", "week_of_year",

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+#: Names the write that made a landed batch, in each of its rows. A cleaned
+#: batch repeats it, which ties it to the landed rows it was made from.
+GENERATION = T.StructField("_generation", T.StringType())
+
+
 def batch_path(layer_root: str, batch: str) -> str:
     return f"{layer_root.rstrip('/')}/batch={batch}"
 

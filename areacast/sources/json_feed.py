@@ -4,6 +4,7 @@ A response body is a JSON array of record objects. Records are decoded with
 ``from_json`` against the feed schema, so absent keys become NULL and unknown
 keys are ignored; a body that is not a JSON array (truncated pages, for
 instance) decodes to NULL and contributes no rows instead of failing the job.
+Values keep the text they were delivered in, numbers included.
 
 A run's pages are landed in page order: a page fetched twice keeps its
 earliest copy, and each record's delivery position (``_seq``) is the number of
@@ -20,16 +21,33 @@ from pyspark.sql import types as T
 
 from areacast.schemas import BRONZE_COLUMNS, FEED_COLUMNS, FEED_SCHEMA, REQUIRED_COLUMNS
 
+
+# A JSON string, or a number that isn't a key.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+(?!\s*:)"
+_MARK = "\x01"  # no JSON text holds this character as it is
+
+
+def _numbers_as_text(body: F.Column) -> F.Column:
+    """The body with its numbers in quotes, so that ``1.50`` isn't read as 1.5.
+
+    Strings are matched first and stay; their empty second group leaves two
+    marks in a row, which go again. The marks around numbers become quotes.
+    """
+    marked = F.regexp_replace(body, f"({_STRING})|({_NUMBER})", f"$1{_MARK}$2{_MARK}")
+    return F.replace(F.replace(marked, F.lit(2 * _MARK), F.lit("")), F.lit(_MARK), F.lit('"'))
+
+
 def _records(body: F.Column, record: T.DataType = FEED_SCHEMA) -> F.Column:
     """The decoded records of a body, or NULL when it is not one JSON array.
 
-    The body is parsed as a field of an object, so that text after the array
-    makes the whole invalid instead of being ignored.
+    The parser ignores what follows a complete value. So the body is read both
+    as the only element of an array and as a field of an object: text that
+    would end one of them early, or add to it, is invalid in the other.
     """
-    wrapped = T.StructType([T.StructField("records", T.ArrayType(record)),
-                            T.StructField("_corrupt_record", T.StringType())])
-    return F.from_json(F.concat(F.lit('{"records":'), body, F.lit("}")), wrapped,
-                       {"columnNameOfCorruptRecord": "_corrupt_record"})["records"]
+    alone = F.from_json(F.concat(F.lit("["), _numbers_as_text(body), F.lit("]")), T.ArrayType(T.ArrayType(record)))
+    valid = F.json_object_keys(F.concat(F.lit('{"records":'), body, F.lit("}"))).isNotNull()
+    return F.when(valid & (F.size(alone) == 1), F.get(alone, F.lit(0)))
 
 
 def scan_responses(responses: DataFrame) -> DataFrame:

@@ -32,11 +32,19 @@ def test_numbers_ignore_white_space_around_them(spark):
 
 
 def test_bodies_are_one_array_or_nothing(spark):
-    bodies = ['\n\t[{"id":"1"},{"id":"2","x":3}]', '[{"id":"3"}] junk', '[{"id":"4"', "[]", "", None, '{"id":"5"}']
+    bodies = ['\n\t[{"id":"1"},{"id":"2","x":3}]', '[{"id":"3"}] junk', '[{"id":"4"', "[]", "", None, '{"id":"5"}',
+              '[{"id":"7"}],"records":[{"id":"8"}]', '[{"id":"9"}],[{"id":"9"}]', '[{"id":"9"}]]', '[{"id":"9"}]}', '[{"id":09}]']
     df = spark.createDataFrame([("b", i, body) for i, body in enumerate(bodies)], "batch string, response_id long, body string")
     assert sorted((r.response_id, r.position, r.id) for r in scan_responses(df).collect()) == [(0, 0, "1"), (0, 1, "2")]
 
 
+def test_numbers_keep_their_text(spark):
+    body = r'[{"id":1.50,"beat":"0421","ward":12345678901234567890,"year":-1E5,"block":"a\": 1, 2.0 ]","arrest":true}]'
+    row = scan_responses(spark.createDataFrame([("b", 1, body)], "batch string, response_id long, body string")).first()
+    assert (row.id, row.beat, row.ward, row.year, row.block, row.arrest) == (
+        "1.50", "0421", "12345678901234567890", "-1E5", 'a": 1, 2.0 ]', True)
+
+
 def test_a_run_that_fails_its_check_leaves_the_store(spark, tmp_path):
     stored = [tuple("s" if f.dataType.typeName() == "string" else datetime(2024, 3, 1) if f.name == "date" else None
                     for f in INCIDENT_SCHEMA)]
