@@ -58,6 +58,7 @@ class BytePairs(dict):
             as_text.setdefault(bytes([lone]), len(as_text) + 256)
         self._whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=as_text, special_tokens={})
         self._short_window = lru_cache(REMEMBERED_PARTS)(self._merged)
+        self._pair_holds = lru_cache(REMEMBERED_PARTS)(self._is_encoded)
         self._short_part = lru_cache(REMEMBERED_PARTS)(self.encode_piece)
 
     def __missing__(self, word: str) -> bytes:
@@ -102,8 +103,8 @@ class BytePairs(dict):
                 return kept + window + rest
             before, after = before if left_holds else 2 * before, after if right_holds else 2 * after
 
-    def _pair_holds(self, first: int, second: int) -> bool:
-        return self._short_window(self._bytes[first] + self._bytes[second]) == (first, second)
+    def _is_encoded(self, first: int, second: int) -> bool:
+        return self._merged(self._bytes[first] + self._bytes[second]) == (first, second)
 
     def _window(self, window: bytes) -> tuple[int, ...]:
         return self._short_window(window) if len(window) <= PART_BYTES else self._merged(window)
@@ -131,7 +132,7 @@ def _encoded(coder: BytePairs, texts: pa.Array) -> pa.Array:
 
 def _decoded(coder: BytePairs, rows: pa.Array) -> pa.Array:
     # One row's ids at a time: as Python numbers, those of a whole batch would fill the worker's memory.
-    return pa.array((None if row.values is None else coder.decode(row.values.to_pylist()) for row in rows), pa.binary())
+    return pa.array((None if row.values is None else coder.decode(row.values.to_numpy().tolist()) for row in rows), pa.binary())
 
 
 def encode_text(text: Column | str, path: str | None = None) -> Column:
