@@ -103,6 +103,16 @@ def test_only_blocks_of_incoming_ids_are_read(spark, tmp_path):
     assert [r.id for r in lake.known_ids(spark, incidents(spark, [("other", 0, 7, True)])).collect()] == ["note"]
 
 
+def test_files_grow_with_the_rows_and_not_with_tasks_times_blocks(spark, tmp_path):
+    lake = Lake(str(tmp_path))
+    rows = incidents(spark, [(str(i * 20_000), i % 25, 7, True) for i in range(100)])
+    lake.init_store(rows.repartition(16))
+    assert len(list(tmp_path.glob("keys/id_block=*"))) == 20
+    assert len(list(tmp_path.glob("keys/id_block=*/*.parquet"))) == 20
+    lake.append_store(incidents(spark, [(str(i), 3, 7, True) for i in range(1, 100)]).distinct())
+    assert len(list(tmp_path.glob("keys/id_block=0/*.parquet"))) == 2 and lake.read_store(spark).count() == 199
+
+
 def test_an_empty_rerun_loads_nothing_old(spark, tmp_path):
     lake = Lake(str(tmp_path))
     landed = feed(spark, [("1", "2024-06-01 03:00:00"), ("2", "2024-06-01 04:00:00")], "20240601")
