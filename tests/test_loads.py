@@ -4,8 +4,10 @@ import contextlib
 import io
 import re
 from datetime import datetime, timedelta
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import oracle
@@ -13,7 +15,7 @@ from areacast.operators import panel
 from areacast.operators.extract import backfill_window, newest_rows
 from areacast.operators.loading import new_incidents
 from areacast.plans.audit import AuditLog
-from areacast.plans.jobs import incremental_run, load_incidents_stage
+from areacast.plans.jobs import apply_runs, daily_run_of, incremental_run, load_incidents_stage
 from areacast.plans.lake import Lake
 from areacast.schemas import BRONZE_SCHEMA, INCIDENT_SCHEMA
 from areacast.sources.batches import land_batches
@@ -113,6 +115,19 @@ def test_files_grow_with_the_rows_and_not_with_tasks_times_blocks(spark, tmp_pat
     assert len(list(tmp_path.glob("keys/id_block=0/*.parquet"))) == 2 and lake.read_store(spark).count() == 199
 
 
+def test_runs_prepared_ahead_load_in_order_up_to_the_one_that_fails(spark, tmp_path):
+    days = ["20240601", "20240602", "20240603", "20240604"]
+    # Incident 5 is in every batch, each time with another date inside that day's window.
+    landed = [feed(spark, [("5", f"2024-06-0{n} 05:00:00"), (day, f"2024-06-0{n} 04:00:00")], day) for n, day in enumerate(days, 1)]
+    landed[2] = landed[2].withColumn("ward", F.lit("1.5"))  # not a whole number, so the third batch can't be cleaned
+    rows, lake = reduce(DataFrame.unionByName, landed), Lake(str(tmp_path))
+    with pytest.raises(Exception, match="ward"):
+        apply_runs(spark, lake, [daily_run_of(rows, day) for day in days])
+    assert {(r.id, r.date.day) for r in lake.read_store(spark).collect()} == {("5", 1), ("20240601", 1), ("20240602", 2)}
+    done = AuditLog(spark, lake.audit).read().where("process = 'load_daily_crimes' AND status = 'success'")
+    assert done.count() == 2
+
+
 def test_an_empty_rerun_loads_nothing_old(spark, tmp_path):
     lake = Lake(str(tmp_path))
     landed = feed(spark, [("1", "2024-06-01 03:00:00"), ("2", "2024-06-01 04:00:00")], "20240601")
