@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from areacast.plans.audit import AuditLog, StageHook
-from areacast.plans.jobs import incremental_run
+from areacast.plans.jobs import apply_runs, daily_run_of
 from areacast.plans.lake import Lake, read_if_written
 from areacast.schemas import BRONZE_SCHEMA
 from areacast.sources.batches import read_layer
@@ -76,8 +76,7 @@ def apply_announced_batches(spark: SparkSession, lake: Lake, landing_root: str,
     names = {batch for batch in announced if re.fullmatch(r"\d{8}", batch)} | {row["batch"] for row in known}
     due, held, late = sequenced(names - refused, applied, first)
     landing = read_layer(spark, landing_root, BRONZE_SCHEMA)
-    for batch in due:
-        incremental_run(spark, lake, landing, batch, daily_mode=daily_mode, after_stage=after_stage)
+    apply_runs(spark, lake, [daily_run_of(landing, batch) for batch in due], daily_mode, after_stage)
     for batch in late:
         AuditLog(spark, lake.audit).record("sequence", "failed", error_message=f"batch {batch} came after later ones were applied")
     states = [(b, s) for s, batches in (("applied", due), ("held", held), ("refused", late)) for b in batches]
