@@ -27,12 +27,12 @@ from areacast.functions.parsing import parse_timestamp
 from areacast.operators.cleaning import coerce_types, drop_incomplete, drop_location, first_delivered
 from areacast.operators.extract import (
     BACKFILL_DAYS, INCREMENTAL_HOURS, RUN_HOUR, backfill_window, newest_rows)
-from areacast.operators.loading import absent_rows, touched_days
+from areacast.operators.loading import absent_rows, first_run_counts, first_run_rows, touched_days
 from areacast.operators.panel import daily_counts
 from areacast.plans.audit import AuditLog
 from areacast.plans.jobs import BACKFILL_AS_OF, BACKFILL_BATCH
 from areacast.plans.lake import Lake
-from areacast.schemas import AREA, INCIDENT_COLUMNS, INCIDENT_SCHEMA
+from areacast.schemas import AREA, INCIDENT_SCHEMA
 
 BACKFILL_KEY = "0"
 
@@ -73,24 +73,6 @@ def run_rows(feed: DataFrame, include_backfill: bool = True,
     return extracted, cleaned
 
 
-def first_run_rows(cleaned: DataFrame) -> DataFrame:
-    """Each id's row from the first run that holds it."""
-    rest = [c for c in INCIDENT_COLUMNS if c != "id"]
-    packed = F.struct(F.col("run_key"), *[F.col(c) for c in rest])
-    return (cleaned.groupBy("id").agg(F.min(packed).alias("_r"))
-            .select("id", *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*INCIDENT_COLUMNS))
-
-
-def first_run_counts(cleaned: DataFrame) -> DataFrame:
-    """Each (day, area) key's count in the first run whose cleaned rows hold it."""
-    per_run = (cleaned.select(F.col("date").cast("date").alias("date"), AREA, "run_key")
-               .where(F.col("date").isNotNull() & F.col(AREA).isNotNull())
-               .groupBy("run_key", "date", AREA).agg(F.count(F.lit(1)).alias("crime_count")))
-    first = per_run.groupBy("date", AREA).agg(
-        F.min(F.struct("run_key", "crime_count")).alias("_f"))
-    return first.select("date", AREA, F.col("_f.crime_count").alias("crime_count"))
-
-
 def _audit_rows(extracted: DataFrame, cleaned: DataFrame) -> list[tuple]:
     ext = extracted.groupBy("batch").agg(F.count(F.lit(1)).alias("n_extracted"))
     cln = cleaned.groupBy("batch").agg(

@@ -182,3 +182,19 @@ def test_markers_in_any_order_give_the_store_of_an_ordered_run(spark, tmp_path):
     write_marker(spark, lake.path("manifest"), "20240531")  # too late
     run_daily_stream(spark, lake, lake.path("landing"), lake.path("manifest"), lake.checkpoint("daily"), first=days[0])
     assert AuditLog(spark, lake.audit).read().where("process = 'sequence' AND status = 'failed'").count() == 1
+
+
+def test_runs_that_come_together_are_loaded_in_one_go(spark, tmp_path):
+    days = ["20240601", "20240602", "20240603"]
+    # Incident 5 is in every batch and counts in the first; the third batch has nothing in its window.
+    rows = reduce(DataFrame.unionByName, [feed(spark, [("5", f"2024-06-0{n} 05:00:00"), (day, f"2024-06-0{n} 0{n + 3}:00:00")], day)
+                                          for n, day in enumerate(days, 1)]).where("batch != '20240603'")
+    tables = {}
+    for mode in ("insert", "recompute"):
+        together, alone = Lake(str(tmp_path / f"{mode}-together")), Lake(str(tmp_path / f"{mode}-alone"))
+        counts = apply_runs(spark, together, [daily_run_of(rows, day) for day in days], mode)
+        assert counts == [incremental_run(spark, alone, rows, day, daily_mode=mode) for day in days]
+        tables[mode] = [[oracle.spark_rows(df) for df in (lake.read_store(spark), lake.read_daily(spark))] for lake in (together, alone)]
+        assert tables[mode][0] == tables[mode][1]
+        assert len(together._commits(spark)) == 2 < len(alone._commits(spark))
+        assert AuditLog(spark, together.audit).read().where("process = 'load_daily_crimes'").count() == 3
