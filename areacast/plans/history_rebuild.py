@@ -33,6 +33,7 @@ from areacast.plans.audit import AuditLog
 from areacast.plans.jobs import BACKFILL_AS_OF, BACKFILL_BATCH
 from areacast.plans.lake import Lake
 from areacast.schemas import AREA, INCIDENT_SCHEMA
+from areacast.session import stored
 
 BACKFILL_KEY = "0"
 
@@ -101,9 +102,8 @@ def rebuild_history(spark: SparkSession, lake: Lake, feed: DataFrame, daily_mode
     in ``recompute`` mode every touched day is rebuilt from the final store.
     """
     extracted, cleaned = run_rows(feed, include_backfill, backfill_limit=backfill_limit, limit=limit)
-    cleaned = cleaned.checkpoint()
-    store = lake.read_store(spark)
-    lake.append_store(absent_rows(first_run_rows(cleaned), store, ["id"]))
+    cleaned = stored(cleaned, "cleaned")
+    lake.append_store(first_run_rows(absent_rows(cleaned, lake.read_store(spark), ["id"])))
     if daily_mode == "insert":
         lake.append_daily(absent_rows(first_run_counts(cleaned), lake.read_daily(spark),
                                       ["date", AREA]))
