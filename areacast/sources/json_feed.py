@@ -81,6 +81,27 @@ def page_offsets(pages: DataFrame) -> DataFrame:
     return sized.withColumn("offset", F.coalesce(F.sum("n_records").over(earlier), F.lit(0)))
 
 
+def decoded(responses: DataFrame) -> DataFrame:
+    """The responses with their ``records`` in place of the body; NULL if it is not a JSON array."""
+    return responses.withColumn("records", _records(F.col("body"))).drop("body")
+
+
+def land_decoded(responses: DataFrame) -> DataFrame:
+    """Bronze rows of every run in :func:`decoded` responses, as :func:`land_responses` gives them."""
+    pages = responses.groupBy("batch", "page").agg(F.min(F.struct("fetched_at", "response_id")).alias("_r")).select(
+        "batch", "page", "_r.*")
+    sized = responses.select("batch", "page", "response_id", F.greatest(F.size("records"), F.lit(0)).alias("n_records"))
+    keys = ["batch", "page", "response_id"]
+    earlier = Window.partitionBy("batch").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    # A response stored twice counts once.
+    offsets = sized.distinct().join(pages, keys, "left_semi").withColumn(
+        "offset", F.coalesce(F.sum("n_records").over(earlier), F.lit(0))).select(*keys, "offset")
+    records = responses.dropDuplicates(keys).join(offsets, keys).select(
+        "batch", "offset", F.posexplode("records").alias("position", "r")).where(F.col("r").isNotNull())
+    return records.select(*[F.col(f"r.{c}").alias(c) for c in FEED_COLUMNS], "batch",
+                          (F.col("offset") + F.col("position")).cast("long").alias("_seq")).select(*BRONZE_COLUMNS)
+
+
 def land_responses(responses: DataFrame) -> DataFrame:
     """Bronze rows of every run in the responses: the feed's columns, the
     run's ``batch`` and each record's delivery position ``_seq``."""
